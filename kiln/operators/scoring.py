@@ -32,7 +32,15 @@ def descending_ranks(df: DataFrame, group_cols: Sequence[str], score_col: str =
         *g, score_col, (F.col("n_before") + 1).alias("rank")
     )
     sizes = df.groupBy(*g).agg(F.count(F.lit(1)).alias("n"))
-    return df.join(ranks, g + [score_col], "inner").join(sizes, g, "inner")
+    return join_on_group(df.join(ranks, g + [score_col], "inner"), sizes, g)
+
+
+def join_on_group(df: DataFrame, per_group: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Attach per-group values; without group columns the one-row table is broadcast on a constant key."""
+    g = list(group_cols)
+    if g:
+        return df.join(per_group, g, "inner")
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(per_group.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
 def percentile_from_rank(rank: Column, n: Column) -> Column:
