@@ -166,3 +166,38 @@ def distinct_value_ranks(
     sums.update({f"{n}_before": F.col(n) for n in counts})
     out = cumulative_before(bucketed, group_cols, ["_bucket"], [value_col], sums, descending=descending)
     return out.drop("_bucket")
+
+
+def series_positions(
+    df: DataFrame,
+    key_cols: Sequence[str],
+    order_col: str,
+    pos_col: str = "pos",
+    size_col: str = "n",
+    n_buckets: int = DEFAULT_SCORE_BUCKETS,
+) -> DataFrame:
+    """0-based position of each row within its series and the series length.
+
+    Rows must be unique in (key_cols, order_col).  Positions come from bucket
+    offsets plus a window inside (key, bucket), so a series holding a third of
+    all rows is still ranked by many tasks.
+    """
+    k = list(key_cols)
+    numeric = df.withColumn("_ord", F.col(order_col)).withColumn("_ordv", _as_double(F.col("_ord"), df.schema[order_col].dataType))
+    bucketed = quantile_buckets(numeric, "_ordv", k, n_buckets=n_buckets)
+    ranked = cumulative_before(bucketed, k, ["_bucket"], ["_ord"], {pos_col: F.lit(1).cast("long")})
+    sizes = ranked.groupBy(*k).agg(F.count(F.lit(1)).alias(size_col))
+    return ranked.join(sizes, k, "inner").drop("_ord", "_ordv", "_bucket")
+
+
+def _as_double(c: Column, dtype) -> Column:
+    """A double that is monotone in the value, for bucket boundaries."""
+    from pyspark.sql import types as T
+
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp")).cast("double") if isinstance(dtype, T.TimestampType) else F.timestamp_diff(
+            "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c
+        ).cast("double")
+    if isinstance(dtype, T.DateType):
+        return F.datediff(c, F.lit("1970-01-01")).cast("double")
+    return c.cast("double")
