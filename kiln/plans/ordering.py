@@ -175,19 +175,26 @@ def series_positions(
     pos_col: str = "pos",
     size_col: str = "n",
     n_buckets: int = DEFAULT_SCORE_BUCKETS,
+    tie_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """0-based position of each row within its series and the series length.
+    """0-based position of each row within its series (ordered by ``order_col`` then ``tie_cols``) and the series length.
 
-    Rows must be unique in (key_cols, order_col).  Positions come from bucket
-    offsets plus a window inside (key, bucket), so a series holding a third of
-    all rows is still ranked by many tasks.
+    Rows must be unique in (key_cols, order_col, tie_cols).  Positions come
+    from bucket offsets plus a window inside (key, bucket), so a series
+    holding a third of all rows, or a table with no series key at all, is
+    still ranked by many tasks.
     """
     k = list(key_cols)
-    numeric = df.withColumn("_ord", F.col(order_col)).withColumn("_ordv", _as_double(F.col("_ord"), df.schema[order_col].dataType))
+    numeric = df.withColumn("_ordv", _as_double(F.col(order_col), df.schema[order_col].dataType))
     bucketed = quantile_buckets(numeric, "_ordv", k, n_buckets=n_buckets)
-    ranked = cumulative_before(bucketed, k, ["_bucket"], ["_ord"], {pos_col: F.lit(1).cast("long")})
+    ranked = cumulative_before(bucketed, k, ["_bucket"], [order_col, *tie_cols], {pos_col: F.lit(1).cast("long")})
     sizes = ranked.groupBy(*k).agg(F.count(F.lit(1)).alias(size_col))
-    return ranked.join(sizes, k, "inner").drop("_ord", "_ordv", "_bucket")
+    if k:
+        joined = ranked.join(sizes, k, "inner")
+    else:
+        # a one-row table, broadcast on a constant key
+        joined = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(sizes.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    return joined.drop("_ordv", "_bucket")
 
 
 def _as_double(c: Column, dtype) -> Column:
