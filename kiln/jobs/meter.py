@@ -64,7 +64,7 @@ typed AS (
   FROM meter_readings),
 ingested AS (
   SELECT meter_id, ts, CAST(ts AS DATE) AS reading_day,
-         {', '.join(f'arg_min({m}, received_at) AS {m}' for m in MEASURES)},
+         {', '.join(f'arg_min_null({m}, ROW(received_at, {m} IS NULL, -{m})) AS {m}' for m in MEASURES)},
          min(received_at) AS first_received_at
   FROM typed WHERE ts IS NOT NULL GROUP BY meter_id, ts)
 """

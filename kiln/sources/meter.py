@@ -84,18 +84,19 @@ def typed_readings(raw_with_ts: DataFrame) -> DataFrame:
 
 
 def first_deliveries(parsed: DataFrame) -> DataFrame:
-    """One row per (meter_id, ts): the earliest delivery's measures and its received_at."""
+    """One row per (meter_id, ts) holding the earliest delivery's measures and its received_at.
+
+    Should two deliveries share the earliest received_at and disagree, each
+    measure keeps a non-NULL value over NULL, then the larger value, so the
+    result never depends on row order.
+    """
+    def earliest(m: str) -> Column:
+        return F.min_by(F.col(m), F.struct(F.col("received_at"), F.col(m).isNull(), -F.col(m)))
+
     best = parsed.groupBy("meter_id", "ts").agg(
-        F.min_by(F.struct(*[F.col(m) for m in MEASURES]), F.struct("received_at", *MEASURES)).alias("_r"),
-        F.min("received_at").alias("first_received_at"),
-    )
-    return best.select(
-        "meter_id",
-        "ts",
-        F.to_date("ts").alias("reading_day"),
-        *[F.col(f"_r.{m}").alias(m) for m in MEASURES],
-        "first_received_at",
+        *[earliest(m).alias(m) for m in MEASURES], F.min("received_at").alias("first_received_at")
     )
+    return best.select("meter_id", "ts", F.to_date("ts").alias("reading_day"), *MEASURES, "first_received_at")
 
 
 def ingest_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -100,11 +100,12 @@ def test_lookback_and_seq2seq_windows(spark):
 def test_differenced_and_smoothed_forecasts(spark):
     daily = spark.createDataFrame([(1, dt.date(2024, 1, 1) + dt.timedelta(days=i), float(i)) for i in range(12)], "meter_id int, day date, x double")
     daily = timeseries.positions(daily, ["meter_id"], "day")
-    out = meter.seasonal_baselines(daily, split=0.0, window=2, period=4, diff_window=2, smooth=2)
+    out = meter.seasonal_baselines(daily, split=8 / 12, window=2, period=4, diff_window=2, smooth=2)
     got = {r["method"]: r["mae"] for r in out.collect()}
-    # x[t] = t: naive is off by 1; the differenced forecast of x[8] is 8 and the smoothed one 6.5
+    # x[t] = t, validation t >= 8: naive is off by 1, the differenced forecast of x[8] is 8 and the smoothed one 6.5
     assert got["naive"] == pytest.approx(1.0)
     assert got["differenced"] == pytest.approx(0.0)
+    assert got["smoothed"] == pytest.approx(1.5)
 
 
 def test_basic_tokens_fixture(spark):
@@ -180,3 +181,36 @@ def test_distinct_value_ranks_collapse_a_hot_value(spark):
     df = spark.createDataFrame([(0.5,)] * 500 + [(0.9,), (0.1,)], "score double").withColumn("g", F.lit(1))
     got = {r["score"]: (r["n_at"], r["n_before"]) for r in distinct_value_ranks(df, ["g"], "score").collect()}
     assert got == {0.9: (1, 0), 0.5: (500, 1), 0.1: (1, 501)}
+
+
+def test_array_functions(spark):
+    from kiln.functions import arrays
+
+    df = spark.createDataFrame([([1.0, 3.0, 3.0, -2.0],)], "a array<double>")
+    row = df.select(
+        arrays.argmax(F.col("a")).alias("am"),
+        arrays.relu(F.col("a")).alias("r"),
+        arrays.softmax(F.col("a")).alias("s"),
+        arrays.rescale(F.col("a"), 2.0).alias("h"),
+        arrays.affine(F.col("a"), [[1, 0, 0, 0], [0, 1, 1, 1]], [0.5, 0.0]).alias("w"),
+        arrays.reshape(F.col("a"), 3).alias("rs"),
+    ).first()
+    assert row["am"] == 1
+    assert list(row["r"]) == [1.0, 3.0, 3.0, 0.0]
+    assert sum(row["s"]) == pytest.approx(1.0)
+    assert list(row["h"]) == [0.5, 1.5, 1.5, -1.0]
+    assert list(row["w"]) == [1.5, 4.0]
+    assert [list(x) for x in row["rs"]] == [[1.0, 3.0, 3.0], [-2.0]]
+
+
+def test_column_operators(spark):
+    from kiln.operators import columns
+
+    df = spark.createDataFrame([(1, 2.0, -9.0)], "a int, b double, c double")
+    assert columns.upper_case_names(df).columns == ["A", "B", "C"]
+    assert columns.drop_columns(df, ["b", "missing"]).columns == ["a", "c"]
+    assert columns.select_positions(df, [(0, 2), 1, 2]).columns == ["a", "b", "c"]
+    row = df.select(columns.clamp(F.col("c"), -5.0, 5.0).alias("x"), columns.clamp(F.lit(None).cast("double"), -5.0, 5.0).alias("y")).first()
+    assert row["x"] == -5.0 and row["y"] is None
+    with pytest.raises(ValueError):
+        columns.upper_case_names(spark.createDataFrame([(1, 2)], "a int, A int"))
