@@ -29,7 +29,7 @@ from kiln.jobs import persons as P
 from kiln.operators import models as M
 from kiln.operators import prep
 from kiln.operators.scoring import descending_ranks, percentile_from_rank, prior_corrected, quantile_bin_from_rank
-from kiln.runtime import path_exists, read_table, workspace
+from kiln.runtime import cut_lineage, path_exists, read_table, workspace
 
 MODEL_NAME = "income_gbt"
 MODEL_VERSION = "1"
@@ -73,7 +73,7 @@ def bundle_path(spark: SparkSession) -> str:
 
 def train_income_bundle(spark: SparkSession, root: str) -> tuple[PipelineModel, dict, DataFrame]:
     """Fit preparation and boosted trees on the training side of the 85/15 split and save them as a bundle."""
-    data = upper_case_columns(labelled_persons(spark, root)).cache()
+    data = cut_lineage(upper_case_columns(labelled_persons(spark, root)))
     train = data.filter("IS_TRAIN")
     model = gbt_preparation().fit(train)
     prior = train.agg(F.avg("LABEL")).first()[0]
@@ -165,7 +165,7 @@ def population_scoring_run(spark: SparkSession, root: str, processed_at: _dt.dat
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     df = P.distinct_persons(spark, root)
     fm = P.feature_matrix(df, P.fitted_preparation(df))
-    return fm.withColumn("features", array_to_vector("features")).cache()
+    return cut_lineage(fm.withColumn("features", array_to_vector("features")))
 
 
 def _scored(model, df: DataFrame) -> DataFrame:
@@ -306,7 +306,7 @@ def candidate_model_search(spark: SparkSession, root: str, seed: int = SEED) ->
     train_ids = P.distinct_persons(spark, root).filter(P.is_train_snapshot()).select("record_id")
     ordinal = feature_matrix(spark, root).filter("is_train").select("record_id", "label", F.col("features").alias("ordinal"))
     onehot = P.person_onehot_features(spark, root).select("record_id", array_to_vector("features").alias("onehot"))
-    data = ordinal.join(onehot, "record_id").join(train_ids, "record_id").join(_folds(spark, root), "record_id").cache()
+    data = cut_lineage(ordinal.join(onehot, "record_id").join(train_ids, "record_id").join(_folds(spark, root), "record_id"))
     families = {
         "logistic_regression": lambda fc: LogisticRegression(featuresCol=fc, labelCol="label", maxIter=50, regParam=0.01),
         "decision_tree": lambda fc: DecisionTreeClassifier(featuresCol=fc, labelCol="label", maxDepth=6, maxBins=128, seed=seed),

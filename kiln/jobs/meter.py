@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.operators import timeseries as ts
-from kiln.runtime import path_exists, read_table, workspace
+from kiln.runtime import cut_lineage, path_exists, read_table, workspace
 from kiln.sources import meter as src
 
 MEASURES = src.MEASURES
@@ -332,7 +332,7 @@ def meter_weekly_learned_forecast(spark: SparkSession, root: str) -> DataFrame:
     def explode_inputs(df: DataFrame) -> DataFrame:
         return df.select("*", *[F.col("inputs")[k].alias(f"i{k}") for k in range(7)])
 
-    train_x = assembler.transform(explode_inputs(train)).cache()
+    train_x = cut_lineage(assembler.transform(explode_inputs(train)))
     test_x = assembler.transform(explode_inputs(test))
     out_dir = workspace(spark, "meter_weekly_models")
     preds = []

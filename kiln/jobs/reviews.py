@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from kiln.functions import text as tx
 from kiln.plans.ordering import cumulative_before, quantile_buckets, series_positions
-from kiln.runtime import read_table, workspace
+from kiln.runtime import cut_lineage, read_table, workspace
 
 MAX_WORDS = 1000
 SEQ_LEN = 100
@@ -374,9 +374,9 @@ def review_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
     vocab = top_words(index)
     ordered = [w for w, _ in sorted(vocab.items(), key=lambda kv: kv[1])]
     binary_terms = CountVectorizerModel.from_vocabulary(ordered, inputCol="words", outputCol="features", binary=True)
-    rows = binary_terms.transform(docs.withColumn("words", tx.index_words(F.col("text")))).select(
-        "review_id", "split", "label", "features"
-    ).cache()
+    rows = cut_lineage(
+        binary_terms.transform(docs.withColumn("words", tx.index_words(F.col("text")))).select("review_id", "split", "label", "features")
+    )
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100).fit(rows.filter("split = 'train'"))
     out = workspace(spark, "review_sentiment_model")
     model.write().overwrite().save(out + "/model")
@@ -387,7 +387,7 @@ def review_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def review_sentiment_from_word_vectors(spark: SparkSession, root: str) -> DataFrame:
     """A logistic head on frozen mean-pooled pre-trained word vectors."""
-    docs = doc_vectors(spark, root).withColumn("features", array_to_vector("mean_vec")).cache()
+    docs = cut_lineage(doc_vectors(spark, root).withColumn("features", array_to_vector("mean_vec")))
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=200).fit(docs.filter("split = 'train'"))
     model.write().overwrite().save(workspace(spark, "review_vector_head"))
     return _score(model, docs)
@@ -401,7 +401,7 @@ def review_clusters(spark: SparkSession, root: str, k: int = 5, seed: int = 42,
     centroid is its members' mean.  Clusters are renumbered by their smallest
     member review_id; the centroids are saved.
     """
-    docs = doc_vectors(spark, root).select("review_id", array_to_vector("mean_vec").alias("features")).cache()
+    docs = cut_lineage(doc_vectors(spark, root).select("review_id", array_to_vector("mean_vec").alias("features")))
     centers = [np.asarray(c) for c in KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(docs).clusterCenters()]
     assigned = None
     for _ in range(max_rounds):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import models as M
-from kiln.runtime import read_table, workspace
+from kiln.runtime import cut_lineage, read_table, workspace
 
 LENGTH = 500
 
@@ -42,7 +42,7 @@ def sensor_runs_load(spark: SparkSession, root: str) -> DataFrame:
 def sensor_run_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Boosted trees on the 500 readings of training runs; accuracy, confusion counts, AUC and Gini on test runs."""
     runs, _ = load_runs(read_table(spark, root, "sensor_runs"))
-    data = runs.select("run_id", "split", F.col("target").alias("label"), array_to_vector("readings").alias("features")).cache()
+    data = cut_lineage(runs.select("run_id", "split", F.col("target").alias("label"), array_to_vector("readings").alias("features")))
     model = GBTClassifier(maxIter=40, maxDepth=3, stepSize=0.2, seed=42).fit(data.filter(F.col("split") == "train"))
     model.write().overwrite().save(workspace(spark, "sensor_gbt"))
     scored = model.transform(data.filter(F.col("split") == "test")).select("label", M.class1_probability("probability").alias("p"))

@@ -54,18 +54,23 @@ def check_raw_schema(df: DataFrame) -> None:
 
 
 def reading_ts(date_col: Column, time_col: Column) -> Column:
-    """Timestamp without zone from day/month/year and hours:minutes:seconds[.fraction]; NULL if either does not parse."""
-    d, m, y = (F.regexp_extract(date_col, DATE_RE, i) for i in (1, 2, 3))
-    hh, mi, ss, frac = (F.regexp_extract(time_col, TIME_RE, i) for i in (1, 2, 3, 4))
+    """Timestamp without zone from day/month/year and hours:minutes:seconds[.fraction]; NULL if either does not parse.
+
+    One pattern check per field, then plain splits on '/' and ':' (cheap
+    single-character splits) instead of one regular-expression extract per part.
+    """
+    d = F.split(F.trim(date_col), "/")
+    t = F.split(F.trim(time_col), ":")
     ok = date_col.rlike(DATE_RE) & time_col.rlike(TIME_RE)
-    seconds = F.concat(ss, F.when(frac == "", F.lit("")).otherwise(frac)).cast("decimal(16,6)")
-    ts = F.try_make_timestamp_ntz(y.cast("int"), m.cast("int"), d.cast("int"), hh.cast("int"), mi.cast("int"), seconds)
-    return F.when(ok & (hh.cast("int") < 24) & (mi.cast("int") < 60) & (ss.cast("int") < 60), ts)
+    hh, mi = t[0].cast("int"), t[1].cast("int")
+    seconds = t[2].cast("decimal(16,6)")
+    ts = F.try_make_timestamp_ntz(d[2].cast("int"), d[1].cast("int"), d[0].cast("int"), hh, mi, seconds)
+    return F.when(ok, F.when((hh < 24) & (mi < 60) & (seconds < 60), ts))
 
 
 def measure_value(raw: Column) -> Column:
     """Trimmed decimal text as a double; '?', empty or non-numeric text is NULL."""
-    t = F.regexp_replace(raw, r"^\s+|\s+$", "")
+    t = F.trim(raw, F.lit(" \t\n\r\f"))
     return F.when((t != "?") & (t != ""), t.try_cast("double"))
 
 
