@@ -301,6 +301,29 @@ def hyperparameter_search_cv(spark: SparkSession, root: str, seed: int = SEED, n
     return spark.createDataFrame([(i, t, a, ranks[i]) for i, t, a in rows], "candidate_no int, params string, mean_auc double, rank int")
 
 
+def winner_bundle(spark: SparkSession, root: str, preparation: str, estimator) -> PipelineModel:
+    """Preparation and model refitted on all training rows as one pipeline applied to raw person rows."""
+    df = P.distinct_persons(spark, root)
+    train = df.filter(P.is_train_snapshot())
+    if preparation == "ordinal":
+        prep_stages = list(P.fitted_preparation(df).stages)
+    else:
+        imputed = P.person_constant_impute(spark, root)
+        codes = prep.OrdinalEncoder(inputCols=P.CATEGORICAL, outputCols=[f"_c_{c}" for c in P.CATEGORICAL]).fit(imputed)
+        prep_stages = [
+            prep.ConstantImputer(textCols=P.CATEGORICAL, numberCols=P.MEASURES + ["instance_weight"]),
+            codes,
+            prep.OneHotArrayAssembler(
+                numberCols=P.ONEHOT_NUMERIC,
+                codeCols=[f"_c_{c}" for c in P.CATEGORICAL],
+                sizes=[len(v) for v in codes.getOrDefault(codes.labels)],
+                outputCol="features",
+            ),
+            prep.BinaryTarget(inputCol="income", outputCol="label"),
+        ]
+    return Pipeline(stages=[*prep_stages, prep.ArrayToVector(inputCol="features", outputCol="features_vec"), estimator]).fit(train)
+
+
 def candidate_model_search(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Four model families on ordinal-coded and on one-hot features, scored by 3-fold mean AUC; the winner is saved."""
     train_ids = P.distinct_persons(spark, root).filter(P.is_train_snapshot()).select("record_id")
@@ -323,7 +346,12 @@ def candidate_model_search(spark: SparkSession, root: str, seed: int = SEED) ->
             results.append((f"{prep_name}+{fam}", float(auc), prep_name, fam))
     order = sorted(results, key=lambda r: (-r[1], r[0]))
     winner = order[0]
-    best = families[winner[3]](winner[2]).fit(data)
-    best.write().overwrite().save(workspace(spark, "income_candidate_winner"))
+    bundle = winner_bundle(spark, root, winner[2], families[winner[3]]("features_vec"))
+    M.save_bundle(
+        spark,
+        bundle,
+        workspace(spark, "income_candidate_winner"),
+        {"name": f"income_{winner[0]}", "version": MODEL_VERSION, "key": "record_id", "preparation": winner[2], "mean_auc": winner[1]},
+    )
     ranks = {r[0]: i + 1 for i, r in enumerate(order)}
     return spark.createDataFrame([(c, a, ranks[c]) for c, a, _, _ in results], "candidate string, mean_auc double, rank int")

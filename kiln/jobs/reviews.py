@@ -414,15 +414,22 @@ def review_clusters(spark: SparkSession, root: str, k: int = 5, seed: int = 42,
             d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
             return pd.Series(d.argmin(axis=1).astype("int32"))
 
-        cur = docs.select("review_id", "features", nearest(vector_to_array("features")).alias("cluster"))
-        means = cur.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.array(*[F.avg(vector_to_array("features")[i]) for i in range(VECTOR_DIM)]).alias("c")).collect()
-        new_centers = list(centers)
+        cur = cut_lineage(docs.select("review_id", "features", nearest(vector_to_array("features")).alias("cluster")))
+        means = cur.groupBy("cluster").agg(
+            F.array(*[F.avg(vector_to_array("features")[i]) for i in range(VECTOR_DIM)]).alias("c")
+        ).collect()
         for r in means:
-            new_centers[r["cluster"]] = np.asarray(r["c"], dtype=float)
-        stable = all(np.array_equal(a, b) for a, b in zip(new_centers, centers))
-        centers = new_centers
+            centers[r["cluster"]] = np.asarray(r["c"], dtype=float)
+        changed = 1
+        if assigned is not None:
+            changed = (
+                cur.select("review_id", F.col("cluster").alias("_now"))
+                .join(assigned.select("review_id", F.col("cluster").alias("_was")), "review_id")
+                .filter(F.col("_now") != F.col("_was"))
+                .count()
+            )
         assigned = cur
-        if stable:
+        if changed == 0:
             break
     spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centers)], "cluster int, centroid array<double>").write.mode(
         "overwrite"

@@ -364,3 +364,41 @@ class MinMaxScaler(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWrit
             lows=[float(row[f"lo_{c}"] or 0.0) for c in ins],
             highs=[float(row[f"hi_{c}"] or 0.0) for c in ins],
         )
+
+
+class OneHotArrayAssembler(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Numbers as they are, then one one-hot block per code column (no level dropped), as ``array<double>``."""
+
+    numberCols = Param(Params._dummy(), "numberCols", "numeric columns", typeConverter=TypeConverters.toListString)
+    codeCols = Param(Params._dummy(), "codeCols", "0-based code columns", typeConverter=TypeConverters.toListString)
+    sizes = Param(Params._dummy(), "sizes", "vocabulary size per code column", typeConverter=TypeConverters.toListInt)
+    outputCol = Param(Params._dummy(), "outputCol", "output column", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, numberCols=None, codeCols=None, sizes=None, outputCol="features"):
+        super().__init__()
+        self._setDefault(outputCol="features")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        numbers = F.array(*[F.col(c).cast("double") for c in self.getOrDefault(self.numberCols)])
+        blocks = one_hot_blocks([F.col(c) for c in self.getOrDefault(self.codeCols)], self.getOrDefault(self.sizes))
+        return dataset.withColumn(self.getOrDefault(self.outputCol), F.concat(numbers, blocks))
+
+
+class ArrayToVector(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """An ``array<double>`` column as an MLlib dense vector, for estimators."""
+
+    inputCol = Param(Params._dummy(), "inputCol", "array column", typeConverter=TypeConverters.toString)
+    outputCol = Param(Params._dummy(), "outputCol", "vector column", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, inputCol="features", outputCol="features_vec"):
+        super().__init__()
+        self._setDefault(inputCol="features", outputCol="features_vec")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        from pyspark.ml.functions import array_to_vector
+
+        return dataset.withColumn(self.getOrDefault(self.outputCol), array_to_vector(F.col(self.getOrDefault(self.inputCol))))
