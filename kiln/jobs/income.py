@@ -288,8 +288,10 @@ def hyperparameter_search_cv(spark: SparkSession, root: str, seed: int = SEED, n
         iters = rng.randint(20, 100)
         lr = math.exp(rng.uniform(math.log(0.01), math.log(0.3)))
         grid.append({gbt.maxDepth: depth, gbt.maxIter: iters, gbt.stepSize: lr})
-    evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", parallelism=4, seed=seed)
+    evaluator = BinaryClassificationEvaluator(
+        labelCol="label", rawPredictionCol="probability", metricName="areaUnderROC", numBins=0
+    )
+    cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", parallelism=8, seed=seed)
     cv_model = cv.fit(fm)
     rows = []
     for i, (pm, auc) in enumerate(zip(grid, cv_model.avgMetrics)):
@@ -336,12 +338,14 @@ def candidate_model_search(spark: SparkSession, root: str, seed: int = SEED) ->
         "random_forest": lambda fc: RandomForestClassifier(featuresCol=fc, labelCol="label", numTrees=30, maxDepth=6, maxBins=128, seed=seed),
         "boosted_trees": lambda fc: GBTClassifier(featuresCol=fc, labelCol="label", maxIter=20, maxDepth=4, maxBins=128, seed=seed),
     }
-    evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC", numBins=0)
+    evaluator = BinaryClassificationEvaluator(
+        labelCol="label", rawPredictionCol="probability", metricName="areaUnderROC", numBins=0
+    )
     results = []
     for prep_name in ("ordinal", "onehot"):
         for fam, make in families.items():
             est = make(prep_name)
-            cv = CrossValidator(estimator=est, estimatorParamMaps=ParamGridBuilder().build(), evaluator=evaluator, foldCol="fold", parallelism=4)
+            cv = CrossValidator(estimator=est, estimatorParamMaps=ParamGridBuilder().build(), evaluator=evaluator, foldCol="fold", parallelism=8)
             auc = cv.fit(data).avgMetrics[0]
             results.append((f"{prep_name}+{fam}", float(auc), prep_name, fam))
     order = sorted(results, key=lambda r: (-r[1], r[0]))

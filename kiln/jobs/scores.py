@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.operators import metrics, scoring
@@ -20,18 +20,34 @@ TRAIN_PRIOR = 0.24
 POPULATION_PRIOR = 0.10
 
 
-def stored_scores(spark: SparkSession, root: str) -> DataFrame:
-    """``model_scores`` with repeated deliveries removed (one row per score_id)."""
-    return read_table(spark, root, "model_scores").dropDuplicates(["score_id"])
+def stored_scores(spark: SparkSession, root: str, condition: Column | None = None) -> DataFrame:
+    """``model_scores`` with repeated deliveries removed (one row per score_id).
 
+    Rows equal in score_id are copies, so a row filter gives the same result
+    before or after de-duplication; applying it first lets it reach the scan
+    and shrinks the de-duplication shuffle.
+    """
+    df = read_table(spark, root, "model_scores")
+    if condition is not None:
+        df = df.filter(condition)
+    return df.dropDuplicates(["score_id"])
 
-def valid_binary_scores(df: DataFrame) -> DataFrame:
+
+def valid_binary() -> Column:
     """Rows of binary models whose score is neither NULL nor NaN."""
-    return df.filter(F.col("score").isNotNull() & ~F.isnan("score"))
+    return F.col("score").isNotNull() & ~F.isnan("score")
+
+
+def labelled_binary() -> Column:
+    return valid_binary() & F.col("label").isNotNull()
+
+
+def valid_binary_scores(df: DataFrame) -> DataFrame:
+    return df.filter(valid_binary())
 
 
 def labelled_binary_scores(df: DataFrame) -> DataFrame:
-    return valid_binary_scores(df).filter(F.col("label").isNotNull())
+    return df.filter(labelled_binary())
 
 
 def with_predicted_class(df: DataFrame) -> DataFrame:
@@ -66,7 +82,7 @@ SELECT score_id, model_name, score, CAST(rnk AS BIGINT) AS rank,
 
 def score_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Percentile 1..100 of each stored score within its model, 1 being best, ties taking the lowest rank."""
-    ranked = scoring.descending_ranks(valid_binary_scores(stored_scores(spark, root)), ["model_name"])
+    ranked = scoring.descending_ranks(stored_scores(spark, root, valid_binary()), ["model_name"])
     return ranked.select(
         "score_id",
         "model_name",
@@ -95,7 +111,7 @@ def score_bins(df: DataFrame, group_cols: list[str]) -> DataFrame:
 
 def score_quantile_bins(spark: SparkSession, root: str) -> DataFrame:
     """Hundred quantile bins of each model's stored scores, bin 1 holding the highest scores."""
-    binned = score_bins(valid_binary_scores(stored_scores(spark, root)), ["model_name"])
+    binned = score_bins(stored_scores(spark, root, valid_binary()), ["model_name"])
     return binned.select("score_id", "model_name", "score", "bin")
 
 
@@ -113,7 +129,7 @@ FROM s
 
 def score_prior_correction(spark: SparkSession, root: str) -> DataFrame:
     """Binary probabilities re-weighted from the training prior (0.24) to the population prior (0.10)."""
-    df = stored_scores(spark, root).filter(F.col("score").isNotNull())
+    df = stored_scores(spark, root, F.col("score").isNotNull())
     return df.select(
         "score_id",
         "model_name",
@@ -139,14 +155,14 @@ def score_decisions(
     spark: SparkSession, root: str, score_cutoff: float | None = None, percentile_cutoff: int | None = 20
 ) -> DataFrame:
     """Hard decision per stored score: score cutoff if set, else the top percentile bins, else the likelier class."""
-    binned = score_bins(valid_binary_scores(stored_scores(spark, root)), ["model_name"])
+    binned = score_bins(stored_scores(spark, root, valid_binary()), ["model_name"])
     dec = scoring.decision(F.col("score"), F.col("bin"), F.col("class_probs"), score_cutoff, percentile_cutoff)
     return binned.select("score_id", "model_name", "bin", dec.alias("decision"))
 
 
 def score_bins_approximate(spark: SparkSession, root: str, rank_error: float = 0.001) -> DataFrame:
     """Percentiles per model from quantile sketches, for score tables too large for an exact rank."""
-    df = valid_binary_scores(stored_scores(spark, root))
+    df = stored_scores(spark, root, valid_binary())
     out = scoring.approximate_percentiles(df, ["model_name"], "score", rank_error=rank_error)
     return out.select("score_id", "model_name", "score", "pctile")
 
@@ -173,7 +189,7 @@ FROM grid g LEFT JOIN c USING (model_name, actual, predicted) LEFT JOIN acc USIN
 
 def model_accuracy_confusion(spark: SparkSession, root: str) -> DataFrame:
     """Confusion matrix with every cell, zeros included, and accuracy per model."""
-    df = with_predicted_class(stored_scores(spark, root).filter(F.col("label").isNotNull()))
+    df = with_predicted_class(stored_scores(spark, root, F.col("label").isNotNull()))
     df = df.withColumn("actual", F.col("label"))
     cells = metrics.confusion_cells(df, ["model_name"], "k")
     return cells.select("model_name", "actual", "predicted", "n", "accuracy")
@@ -196,7 +212,7 @@ FROM c
 
 def model_threshold_counts(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
     """TP, FP, TN, FN, precision and recall at a probability threshold, per binary model."""
-    df = labelled_binary_scores(stored_scores(spark, root))
+    df = stored_scores(spark, root, labelled_binary())
     return metrics.threshold_counts(df, ["model_name"], threshold)
 
 
@@ -225,7 +241,7 @@ SELECT model_name, CAST(point_no AS INTEGER), score, CASE WHEN N > 0 THEN fp / N
 
 def model_roc_curve(spark: SparkSession, root: str) -> DataFrame:
     """ROC curve per binary model: rates at every distinct score, from the origin."""
-    return metrics.roc_curve(labelled_binary_scores(stored_scores(spark, root)), ["model_name"])
+    return metrics.roc_curve(stored_scores(spark, root, labelled_binary()), ["model_name"])
 
 
 MODEL_AUC_GINI_SQL = _DISTINCT_SCORE_COUNTS_SQL + """,
@@ -240,7 +256,7 @@ FROM a
 
 def model_auc_gini(spark: SparkSession, root: str) -> DataFrame:
     """Exact ROC AUC with ties as half, and Gini, per binary model."""
-    auc = metrics.auc_by_group(labelled_binary_scores(stored_scores(spark, root)), ["model_name"])
+    auc = metrics.auc_by_group(stored_scores(spark, root, labelled_binary()), ["model_name"])
     return auc.withColumn("gini", 2 * F.col("auc") - 1)
 
 
@@ -254,7 +270,7 @@ SELECT model_name, point_no, threshold, precision, recall,
 
 def model_pr_curve(spark: SparkSession, root: str) -> DataFrame:
     """Precision-recall curve at every distinct score and its step-wise area, per binary model."""
-    return metrics.pr_curve(labelled_binary_scores(stored_scores(spark, root)), ["model_name"])
+    return metrics.pr_curve(stored_scores(spark, root, labelled_binary()), ["model_name"])
 
 
 def class_probability_rows(df: DataFrame) -> DataFrame:
@@ -307,14 +323,14 @@ SELECT model_name, avg(-ln(CASE WHEN q < 1e-7 THEN 1e-7 WHEN q > 1 - 1e-7 THEN 1
 
 def model_log_loss(spark: SparkSession, root: str) -> DataFrame:
     """Mean cross-entropy of the stored probability of the true class, clipped to [1e-7, 1 - 1e-7]."""
-    df = stored_scores(spark, root).filter(F.col("label").isNotNull() & F.col("class_probs").isNotNull())
+    df = stored_scores(spark, root, F.col("label").isNotNull() & F.col("class_probs").isNotNull())
     q = F.try_element_at(F.col("class_probs"), (F.col("label") + 1).cast("int"))
     return metrics.log_loss_by_group(df, ["model_name"], q)
 
 
 def model_performance_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per model: accuracy, every confusion cell, AUC and Gini, as (model, metric, value) rows."""
-    scores = stored_scores(spark, root).filter(F.col("label").isNotNull()).cache()
+    scores = stored_scores(spark, root, F.col("label").isNotNull()).cache()
     cells = metrics.confusion_cells(with_predicted_class(scores).withColumn("actual", F.col("label")), ["model_name"], "k")
     cm = cells.select(
         "model_name",
@@ -340,7 +356,7 @@ def model_performance_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Binary models ranked by AUC, with Gini, accuracy and log loss alongside."""
-    df = labelled_binary_scores(stored_scores(spark, root)).cache()
+    df = stored_scores(spark, root, labelled_binary()).cache()
     auc = metrics.auc_by_group(df, ["model_name"]).select("model_name", "auc")
     eps = 1e-7
     q = F.when(F.col("score") < eps, eps).when(F.col("score") > 1 - eps, 1 - eps).otherwise(F.col("score"))
@@ -403,7 +419,7 @@ SELECT model_name, snapshot_date, CAST(P AS BIGINT) AS n_pos, CAST(N AS BIGINT)
 
 def model_auc_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """AUC of each binary model per monthly snapshot of the scored persons."""
-    scores = labelled_binary_scores(stored_scores(spark, root))
+    scores = stored_scores(spark, root, labelled_binary())
     persons = persons_by_record(spark, root).select("record_id", "snapshot_date")
     joined = scores.join(persons, "record_id", "inner")
     return metrics.auc_by_group(joined, ["model_name", "snapshot_date"])
@@ -454,7 +470,7 @@ def score_table_publish(
 ) -> DataFrame:
     """Publish the score table of stored binary scores, partitioned by DATA_DT and MODEL_NAME."""
     processed_at = processed_at or _dt.datetime(2024, 4, 1, 6, 0, 0)
-    scores = valid_binary_scores(stored_scores(spark, root)).select("score_id", "model_name", "record_id", "score")
+    scores = stored_scores(spark, root, valid_binary()).select("score_id", "model_name", "record_id", "score")
     persons = persons_by_record(spark, root).select("record_id", "customer_id", "account_id", "snapshot_date")
     rows = score_table_rows(scores.join(persons, "record_id", "inner"), processed_at, percentile_cutoff)
     rows = rows.withColumnRenamed("score_id", "SCORE_ID")

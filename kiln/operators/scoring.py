@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.plans.ordering import count_below, cumulative_before, distinct_value_ranks
+from kiln.plans.ordering import count_below, cumulative_before, distinct_value_ranks, even_fractions
 
 
 def prior_corrected(p: Column, train_prior: float, population_prior: float, digits: int = 6) -> Column:
@@ -89,11 +89,10 @@ def approximate_percentiles(
     """
     g = list(group_cols)
     n_buckets = int(round(2.0 / rank_error))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*g).agg(
-        F.percentile_approx(F.col(score_col), probs, accuracy).alias("_bounds"), F.count(F.lit(1)).alias("n")
+        F.percentile_approx(F.col(score_col), even_fractions(n_buckets), accuracy).alias("_bounds"), F.count(F.lit(1)).alias("n")
     )
-    rows = count_below(df.join(bounds, g, "inner"), "_bounds", score_col, len(probs), "_bucket").drop("_bounds")
+    rows = count_below(df.join(bounds, g, "inner"), "_bounds", score_col, n_buckets - 1, "_bucket").drop("_bounds")
     higher = cumulative_before(
         rows.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_cnt")),
         g,

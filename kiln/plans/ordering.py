@@ -21,6 +21,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,6 +59,11 @@ def count_below(df: DataFrame, bounds_col: str, value_col: str, n_bounds: int, o
     return df.withColumn(out_col, search)
 
 
+def even_fractions(n: int) -> Column:
+    """The array 1/n, 2/n, ..., (n-1)/n as a single array literal (one plan node, cheap to analyse)."""
+    return F.lit(np.arange(1, n, dtype=np.float64) / float(n))
+
+
 def quantile_buckets(
     df: DataFrame,
     value_col: str,
@@ -70,8 +77,9 @@ def quantile_buckets(
     Bucket boundaries are approximate quantiles (a mergeable sketch, so the
     statistics pass has partial aggregation); equal values always share a bucket.
     """
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.groupBy(*group_cols).agg(F.percentile_approx(F.col(value_col), probs, accuracy).alias("_bounds"))
+    bounds = df.groupBy(*group_cols).agg(
+        F.percentile_approx(F.col(value_col), even_fractions(n_buckets), accuracy).alias("_bounds")
+    )
     if group_cols:
         joined = df.join(bounds, list(group_cols), "inner")
     else:
@@ -79,7 +87,7 @@ def quantile_buckets(
         joined = df.withColumn("_one", F.lit(1)).join(
             F.broadcast(bounds.withColumn("_one", F.lit(1))), "_one", "inner"
         ).drop("_one")
-    out = count_below(joined, "_bounds", value_col, len(probs), out_col)
+    out = count_below(joined, "_bounds", value_col, n_buckets - 1, out_col)
     return out.drop("_bounds")
 
 
