@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Fitted vocabularies travel with the model to every executor; larger ones belong in a join.
+MAX_VOCABULARY = 1_000_000
+
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType, T.DecimalType)
 
 
@@ -275,7 +278,14 @@ class OrdinalEncoder(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWr
 
     def _fit(self, dataset: DataFrame) -> OrdinalEncoderModel:
         cols = self.getOrDefault(self.inputCols)
-        rows = ordinal_vocabularies(dataset, cols).collect()
+        vocab = ordinal_vocabularies(dataset, cols)
+        size = vocab.count()
+        if size > MAX_VOCABULARY:
+            raise ValueError(
+                f"{size} distinct categorical values exceed {MAX_VOCABULARY}; encode such a column with a join to "
+                "ordinal_vocabularies() instead of a fitted lookup"
+            )
+        rows = vocab.collect()
         per = {c: [] for c in cols}
         for r in sorted(rows, key=lambda r: (r["column"], r["code"])):
             per[r["column"]].append(r["value"])
