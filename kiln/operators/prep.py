@@ -412,3 +412,20 @@ class ArrayToVector(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         from pyspark.ml.functions import array_to_vector
 
         return dataset.withColumn(self.getOrDefault(self.outputCol), array_to_vector(F.col(self.getOrDefault(self.inputCol))))
+
+
+def ordinal_codes_by_join(df: DataFrame, cols: Sequence[str], vocab: DataFrame, unknown_size: bool = True) -> DataFrame:
+    """Ordinal codes through equi-joins to the (column, value, code) table, for vocabularies too large to broadcast.
+
+    Unknown values get the column's vocabulary size (or NULL).
+    """
+    sizes = vocab.groupBy("column").agg(F.count(F.lit(1)).alias("_k"))
+    out = df
+    for c in cols:
+        codes = vocab.filter(F.col("column") == c).select(F.col("value").alias(c), F.col("code").alias(f"{c}_code"))
+        out = out.join(codes, c, "left")
+        if unknown_size:
+            k = sizes.filter(F.col("column") == c).select(F.col("_k").alias(f"_k_{c}"))
+            out = out.withColumn("_one", F.lit(1)).join(F.broadcast(k.withColumn("_one", F.lit(1))), "_one", "left").drop("_one")
+            out = out.withColumn(f"{c}_code", F.coalesce(F.col(f"{c}_code"), F.col(f"_k_{c}").cast("int"))).drop(f"_k_{c}")
+    return out

@@ -214,3 +214,12 @@ def test_column_operators(spark):
     assert row["x"] == -5.0 and row["y"] is None
     with pytest.raises(ValueError):
         columns.upper_case_names(spark.createDataFrame([(1, 2)], "a int, A int"))
+
+
+def test_join_codes_match_fitted_codes(spark):
+    df = spark.createDataFrame([(1, " b"), (2, " a"), (3, " b"), (4, "?")], "id int, cat string")
+    model = prep.OrdinalEncoder(inputCols=["cat"], outputCols=["cat_code"]).fit(df.filter("id < 4"))
+    fitted = {r["id"]: r["cat_code"] for r in model.transform(df).collect()}
+    vocab = prep.ordinal_vocabularies(df.filter("id < 4"), ["cat"])
+    joined = {r["id"]: r["cat_code"] for r in prep.ordinal_codes_by_join(df, ["cat"], vocab).collect()}
+    assert fitted == joined == {1: 1, 2: 0, 3: 1, 4: 2}
