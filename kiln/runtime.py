@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-WORKSPACE_CONF = "kiln.workspace"
+WORKSPACE_CONF = "spark.kiln.workspace"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -43,7 +43,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, *parts: str) -> str:
     """Folder for tables, side outputs and saved models written by the jobs.
 
-    ``kiln.workspace`` wins; otherwise a ``kiln`` folder next to the checkpoint
+    ``spark.kiln.workspace`` wins; otherwise a ``kiln`` folder next to the checkpoint
     folder is used, so that outputs land on the same shared storage.
     """
     base = spark.conf.get(WORKSPACE_CONF, None)

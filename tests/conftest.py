@@ -29,7 +29,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("kiln.workspace", os.path.join(scratch, "workspace"))
+        .config("spark.kiln.workspace", os.path.join(scratch, "workspace"))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
