@@ -84,9 +84,9 @@ def meter_ingest(spark: SparkSession, root: str) -> DataFrame:
     good, quarantine = src.ingest_readings(raw_readings(spark, root))
     quarantine.write.mode("overwrite").parquet(workspace(spark, "meter_quarantine"))
     path = workspace(spark, "meter_readings_typed")
+    # each task writes the days it holds; no shuffle by day, so one busy day is not one task
     (
-        good.repartition("reading_day")
-        .write.mode("overwrite")
+        good.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("reading_day")
         .parquet(path)
