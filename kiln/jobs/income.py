@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -48,13 +48,18 @@ def upper_case_columns(df: DataFrame) -> DataFrame:
 
 
 def gbt_preparation(gbt: GBTClassifier | None = None) -> Pipeline:
-    """Impute, ordinal-encode (unseen values get the vocabulary size) and assemble, then boosted trees."""
+    """Impute, ordinal-encode (unseen values get the vocabulary size), assemble, then boosted trees.
+
+    Features with at most 64 distinct training values are marked categorical,
+    so the trees split nominal codes by sets of values rather than by order.
+    """
     gbt = gbt or GBTClassifier(labelCol="LABEL", featuresCol="FEATURES", maxIter=40, maxDepth=4, maxBins=128, seed=SEED)
     return Pipeline(
         stages=[
             prep.ConstantImputer(textCols=CAT_UP, numberCols=NUM_UP),
             prep.OrdinalEncoder(inputCols=CAT_UP, outputCols=[f"{c}_CODE" for c in CAT_UP], handleUnknown="size"),
-            VectorAssembler(inputCols=NUM_UP + [f"{c}_CODE" for c in CAT_UP], outputCol="FEATURES"),
+            VectorAssembler(inputCols=NUM_UP + [f"{c}_CODE" for c in CAT_UP], outputCol="RAW_FEATURES"),
+            VectorIndexer(inputCol="RAW_FEATURES", outputCol="FEATURES", maxCategories=64, handleInvalid="keep"),
             gbt,
         ]
     )
