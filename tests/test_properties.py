@@ -69,3 +69,33 @@ def test_score_percentiles_survive_repartitioning(spark, root_dir):
         assert sorted(a.collect()) == sorted(b.collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_random_fourier_features_approximate_the_kernel(spark):
+    import numpy as np
+
+    from kiln.jobs.persons import random_fourier_features
+
+    rng = np.random.default_rng(3)
+    pts = rng.normal(size=(60, 8))
+    df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)], "id int, x array<double>")
+    z = {r["id"]: np.asarray(r["rff"]) for r in random_fourier_features(df, "x", "rff", seed=11, dim=2000, gamma=0.1).collect()}
+    errs = []
+    for i in range(60):
+        for j in range(i + 1, 60):
+            k = math.exp(-0.1 * float(((pts[i] - pts[j]) ** 2).sum()))
+            errs.append(abs(float(z[i] @ z[j]) - k))
+    assert sum(e <= 0.1 for e in errs) / len(errs) >= 0.99
+
+
+def test_anchor_draws_are_eligible_and_reproducible(spark, root_dir):
+    from kiln.jobs import station
+
+    root = _odd(root_dir)
+    a = station.station_window_anchor_sample(spark, root, seed=5, k=16, n_batches=4)
+    b = station.station_window_anchor_sample(spark, root, seed=5, k=16, n_batches=4)
+    rows_a = sorted(a.collect())
+    assert rows_a == sorted(b.collect())
+    assert len(rows_a) == 64
+    samples = station.window_samples(station.observations(spark, root)).select("station_id", "anchor_ts")
+    assert a.select("station_id", "anchor_ts").subtract(samples).count() == 0
