@@ -43,14 +43,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, *parts: str) -> str:
     """Folder for tables, side outputs and saved models written by the jobs.
 
-    ``spark.kiln.workspace`` wins; otherwise a ``kiln`` folder next to the checkpoint
-    folder is used, so that outputs land on the same shared storage.
+    ``spark.kiln.workspace`` wins; otherwise a ``kiln`` folder inside the configured checkpoint
+    folder is used, so that outputs land on the same shared storage and later sessions find them.
     """
     base = spark.conf.get(WORKSPACE_CONF, None)
     if not base:
-        ckpt = checkpoint_dir(spark)
-        base = ckpt.rstrip("/") + "-kiln" if "://" in ckpt else os.path.join(os.path.dirname(ckpt.rstrip("/")), "kiln-out")
-        spark.conf.set(WORKSPACE_CONF, base)
+        checkpoint_dir(spark)
+        base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+        base = f"{base.rstrip('/')}/kiln"
     return "/".join([base.rstrip("/"), *parts])
 
 
