@@ -6,11 +6,12 @@ Every two documents whose sets of distinct shingles have a similarity of at leas
 1. Documents with equal sets become one *node*.
 2. In a common order of all shingles, rare ones first, two similar sets share a
    shingle among the first ``n - ceil(n * percent / 100) + 1``.  These shingles
-   deal the nodes into buckets, so dissimilar documents hardly ever meet.
-3. Inside a bucket, a node is a point: the counts of its shingles in ``GROUPS``
-   hash groups.  Points lie in cells with bounding boxes.  The sum of coordinate
-   minima bounds the overlap of a set with a whole cell, then with each point in
-   the cells that are left; pairs that survive are verified on the full sets.
+   deal the nodes into buckets, so few dissimilar documents meet.
+3. Inside a bucket, a node is a point: the counts of its shingles in hash groups.
+   Points lie in cells with bounding boxes.  The sum of coordinate minima bounds
+   the overlap of a set with a whole cell, then with each point in the cells that
+   are left, first in coarse groups and then in fine ones; pairs that survive are
+   verified on the full sets.
 4. A bucket is searched from a few of its nodes at a time, against nodes that are
    not in the same component yet.  A searched node leaves the bucket.  A group of
    thousands of near copies is so connected after a round or two, without listing
@@ -28,17 +29,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.rows import LOWER, Memo, as_bytes, slices
+from kiln.llm.rows import LOWER, as_bytes, slices
 from kiln.runtime import read_table, run_folder
 
-GROUPS = 16
+#: Coordinates of a point, and of the coarser point in which neighbours are summed.
+GROUPS = 128
+COARSE = 16
 COUNTERS = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
-WORD_HASHES = Memo(xxhash.xxh3_64_intdigest, limit=500_000)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -48,16 +49,64 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def shingles(text: bytes, size: int) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``size`` words; a shorter text is one shingle, an empty one has none."""
-    words = text.translate(LOWER).split()
-    hashes = np.fromiter(map(WORD_HASHES.__getitem__, words), np.uint64, len(words))
-    length = min(size, len(words))
-    n = len(words) - length + 1 if words else 0
-    out = np.full(n, length, np.uint64)
-    for k in range(length):
-        out = out * BASE + hashes[k : k + n]
-    return np.unique(mixed(out))
+class Powers:
+    """Powers of an odd number modulo 2 ** 64 and their inverses, as many as were needed so far."""
+
+    def __init__(self, base: int):
+        self.bases = [np.uint64(base), np.uint64(pow(base, -1, 2**64))]
+        self.tables = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+    def __call__(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.tables[0]) < n:
+            self.tables = [np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(2 * n, b)])) for b in self.bases]
+        return self.tables[0][:n], self.tables[1][:n]
+
+
+POWERS = Powers(0xD1342543DE82EF95)
+BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+
+
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and hash of every word of ``data``, from running sums over its bytes."""
+    letters = np.frombuffer(data, np.uint8)
+    edge = np.flatnonzero(np.diff(BLANK[letters], prepend=True, append=True))
+    start, end = edge[::2], edge[1::2]
+    power, inverse = POWERS(len(letters) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((letters + np.uint64(1)) * power[:-1], dtype=np.uint64)])
+    return start, mixed((sums[end] - sums[start]) * inverse[start])
+
+
+def shingles(texts: list[bytes], size: int, block: int = 1 << 20) -> Iterator[np.ndarray]:
+    """For each text, the sorted distinct hashes of all runs of ``size`` words.
+
+    A shorter text is one shingle, an empty one has none.  About ``block`` bytes are worked on at a time.
+    """
+    first = 0
+    while first < len(texts):
+        last, held = first + 1, len(texts[first])
+        while last < len(texts) and held + len(texts[last]) <= block:
+            held += len(texts[last])
+            last += 1
+        start, hashes = word_hashes(b" ".join(texts[first:last]).translate(LOWER))
+        runs = np.full(max(0, len(hashes) - size + 1), size, np.uint64)
+        for k in range(size):
+            runs = runs * BASE + hashes[k : k + len(runs)]
+        runs = mixed(runs)
+        ends = np.cumsum([len(t) + 1 for t in texts[first:last]])
+        low = 0
+        for high in np.searchsorted(start, ends).tolist():
+            if high - low >= size:
+                found = np.sort(runs[low : high - size + 1])
+                yield found[np.concatenate([[True], found[1:] != found[:-1]])]
+            elif high > low:
+                few = np.array([high - low], np.uint64)
+                for k in range(low, high):
+                    few = few * BASE + hashes[k]
+                yield mixed(few)
+            else:
+                yield np.zeros(0, np.uint64)
+            low = high
+        first = last
 
 
 def node_of(found: np.ndarray) -> int:
@@ -66,27 +115,30 @@ def node_of(found: np.ndarray) -> int:
 
 
 def profiles(docs: DataFrame, size: int, folder: str) -> tuple[DataFrame, np.ndarray]:
-    """(id, n, node) of every document, and the rarity level of each counter (0 for usual frequencies, then by powers of two)."""
+    """(id, n, node, point) of every document, and the rarity level of each counter (0 for usual frequencies, then by powers of two)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, held, waiting = np.zeros(COUNTERS, np.int64), [], 0
         for batch in slices(batches):
-            n, nodes = [], []
-            for text in as_bytes(batch["text"]):
-                found = shingles(text, size)
+            n, nodes, points = [], [], []
+            for found in shingles(as_bytes(batch["text"]), size):
                 n.append(len(found))
                 nodes.append(node_of(found) if len(found) else None)
+                points.append(np.bincount((found >> np.uint64(57)).astype(np.int64), minlength=GROUPS).astype(np.int32))
                 held.append(found)
                 waiting += len(found)
             if waiting > COUNTERS:
                 counts += counted(held)
                 held, waiting = [], 0
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(n), pa.binary())], ["id", "n", "node", "counts"])
+                [batch["id"], pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.array(points, pa.list_(pa.int32())), pa.nulls(len(n), pa.binary())],
+                names)
         counts += counted(held)
-        yield pa.RecordBatch.from_pydict({"id": pa.nulls(1, pa.int64()), "n": pa.array([-1], pa.int64()), "node": pa.nulls(1, pa.int64()), "counts": [packed(counts)]})
+        nothing = pa.nulls(1, pa.int64())
+        yield pa.RecordBatch.from_arrays([nothing, pa.array([-1], pa.int64()), nothing, pa.nulls(1, pa.list_(pa.int32())), pa.array([packed(counts)])], names)
 
-    docs.mapInArrow(read, "id long, n long, node long, counts binary").write.parquet(f"{folder}/profiles")
+    names = ["id", "n", "node", "point", "counts"]
+    docs.mapInArrow(read, "id long, n long, node long, point array<int>, counts binary").write.parquet(f"{folder}/profiles")
     both = docs.sparkSession.read.parquet(f"{folder}/profiles")
     tables = both.filter("n < 0").select("counts")
     for parts in (64, 4):
@@ -129,8 +181,7 @@ def bucket_members(docs: DataFrame, size: int, percent: int, level: np.ndarray,
         done: set[int] = set()
         for batch in slices(batches):
             keys, nodes, sizes = [np.zeros(0, np.uint64)], [], []
-            for text in as_bytes(batch["text"]):
-                found = shingles(text, size)
+            for found in shingles(as_bytes(batch["text"]), size):
                 node = node_of(found) if len(found) else None
                 if node is None or node in done:
                     continue
@@ -157,24 +208,18 @@ def bucket_members(docs: DataFrame, size: int, percent: int, level: np.ndarray,
     return docs.sparkSession.read.parquet(f"{folder}/buckets")
 
 
-def full_sets(docs: DataFrame, profile: DataFrame, buckets: DataFrame, size: int, folder: str) -> DataFrame:
-    """(node, n, point, cell, shingles) of every node in a bucket, from one of its documents."""
+def full_sets(docs: DataFrame, profile: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """(node, shingles) of every node in ``nodes``, from one of its documents."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [shingles(text, size) for text in as_bytes(batch["text"])]
-            found = [f for f in found if len(f)]
-            points = [np.bincount((f >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS) for f in found]
+            found = [f for f in shingles(as_bytes(batch["text"]), size) if len(f)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([node_of(f) for f in found], pa.int64()), pa.array([len(f) for f in found], pa.int64()),
-                 pa.array(points, pa.list_(pa.int64())), pa.array([f.astype(np.int64) for f in found], pa.list_(pa.int64()))],
-                ["node", "n", "point", "shingles"])
+                [pa.array([node_of(f) for f in found], pa.int64()), pa.array([f.astype(np.int64) for f in found], pa.list_(pa.int64()))],
+                ["node", "shingles"])
 
-    nodes = buckets.select("node").distinct()
     chosen = profile.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")).select("id")
-    sets = docs.join(chosen, "id", "left_semi").mapInArrow(read, "node long, n long, point array<long>, shingles array<long>")
-    sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]).write.parquet(f"{folder}/sets")
-    return docs.sparkSession.read.parquet(f"{folder}/sets")
+    return docs.join(chosen, "id", "left_semi").mapInArrow(read, "node long, shingles array<long>")
 
 
 def may_link(n: Column, other_n: Column, overlap: Column, percent: int) -> Column:
@@ -187,25 +232,42 @@ def overlap_bound(point: Column, other: Column) -> Column:
     return F.aggregate(F.zip_with(point, other, lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda total, x: total + x)
 
 
-def search(members: DataFrame, sets: DataFrame, percent: int, starts: int) -> tuple[DataFrame, DataFrame]:
-    """Links from up to ``starts`` nodes of each bucket to nodes of other components in it, and those starting nodes."""
+def search(members: DataFrame, percent: int, starts: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) that may be links, from up to ``starts`` nodes of each bucket to nodes of other components in it; and those starting nodes."""
     slot = F.pmod(F.xxhash64("node"), F.lit(starts))
-    start = members.groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("degree", "node", "n", "point", "root")).alias("start"))
+    start = members.groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("degree", "node", "n", "coarse", "root")).alias("start"))
     cells = members.groupBy("bucket", "cell").agg(
         F.min("n").alias("least_n"), F.max("n").alias("most_n"),
-        F.array(*[F.max(F.element_at("point", g + 1)) for g in range(GROUPS)]).alias("corner"))
+        F.array(*[F.max(F.element_at("coarse", g + 1)) for g in range(COARSE)]).alias("corner"))
     a, least, most = F.col("start.n"), F.col("least_n"), F.col("most_n")
     near = start.join(cells, "bucket").filter(
         (most * 100 >= a * percent) & (a * 100 >= least * percent)
-        & may_link(a, F.greatest(least, F.ceil(a * percent / 100)), overlap_bound(F.col("start.point"), F.col("corner")), percent))
+        & may_link(a, F.greatest(least, F.ceil(a * percent / 100)), overlap_bound(F.col("start.coarse"), F.col("corner")), percent))
     pairs = near.select("bucket", "cell", "start").join(members, ["bucket", "cell"]).filter(
-        (F.col("root") != F.col("start.root")) & may_link(a, F.col("n"), F.least(a, F.col("n"), overlap_bound(F.col("start.point"), F.col("point"))), percent))
+        (F.col("root") != F.col("start.root")) & may_link(a, F.col("n"), F.least(a, F.col("n"), overlap_bound(F.col("start.coarse"), F.col("coarse"))), percent))
     pairs = pairs.select(F.least("node", "start.node").alias("a"), F.greatest("node", "start.node").alias("b")).distinct()
+    return pairs, start.select("bucket", "start.node")
+
+
+def beside(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with ``column`` of both nodes, as ``a_value`` and ``b_value``."""
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")), side)
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    links = pairs.filter(may_link(F.size("a_set"), F.size("b_set"), shared, percent)).select("a", "b")
-    return links, start.select("bucket", "start.node")
+        pairs = pairs.join(values.select(F.col("node").alias(side), F.col(column).alias(f"{side}_value")), side)
+    return pairs
+
+
+def verified(pairs: DataFrame, docs: DataFrame, profile: DataFrame, points: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
+    """The pairs whose sets are similar enough: bounded by their points first, then compared in full."""
+    spark = pairs.sparkSession
+    n_a, n_b = (F.aggregate(c, F.lit(0), lambda total, x: total + x) for c in ("a_value", "b_value"))
+    bounded = beside(pairs, points, "point").filter(may_link(n_a, n_b, overlap_bound(F.col("a_value"), F.col("b_value")), percent))
+    bounded.select("a", "b").write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    full_sets(docs, profile, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), size).write.parquet(f"{folder}/sets")
+    sets = beside(pairs, spark.read.parquet(f"{folder}/sets"), "shingles")
+    shared = F.size(F.array_intersect("a_value", "b_value"))
+    sets.filter(may_link(F.size("a_value"), F.size("b_value"), shared, percent)).select("a", "b").write.parquet(f"{folder}/links")
+    return spark.read.parquet(f"{folder}/links")
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -245,13 +307,15 @@ def near_duplicates(
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     profile, level = profiles(docs, shingle, folder)
     buckets = bucket_members(docs, shingle, percent, level, folder)
-    sets = full_sets(docs, profile, buckets, shingle, folder)
 
-    above = [F.when(F.element_at("point", g + 1) * GROUPS > F.col("n"), 2**g).otherwise(0) for g in range(3)]
+    points = profile.filter("n > 0").dropDuplicates(["node"]).drop("id")
+    width = GROUPS // COARSE
+    coarse = F.array(*[sum(F.element_at("point", g * width + k + 1) for k in range(width)) for g in range(COARSE)])
+    above = [F.when(F.element_at("coarse", g + 1) * COARSE > F.col("n"), 2**g).otherwise(0) for g in range(3)]
     band = F.floor(F.log("n") / float(np.log(100 / percent)))
-    points = sets.select("node", "n", "point", (band * 8 + sum(above)).alias("cell"))
+    places = points.select("node", "n", coarse.alias("coarse")).withColumn("cell", band * 8 + sum(above))
     degrees = buckets.groupBy("node").agg(F.count("bucket").alias("degree"))
-    members = buckets.join(points.join(degrees, "node"), "node").withColumn("root", F.col("node"))
+    members = buckets.join(places.join(degrees, "node"), "node").withColumn("root", F.col("node"))
     roots, starts, step = None, 1, 0
     while True:
         members.write.parquet(f"{folder}/members/{step}")
@@ -260,10 +324,9 @@ def near_duplicates(
         members = members.join(several.select("bucket"), "bucket", "left_semi")
         if members.isEmpty():
             break
-        found, started = search(members, sets, percent, starts)
-        found.write.parquet(f"{folder}/links/{step}")
-        if not spark.read.parquet(f"{folder}/links/{step}").isEmpty():
-            links = spark.read.parquet(*[f"{folder}/links/{k}" for k in range(step + 1)])
+        pairs, started = search(members, percent, starts)
+        if not verified(pairs, docs, profile, points, shingle, percent, f"{folder}/search/{step}").isEmpty():
+            links = spark.read.parquet(*[f"{folder}/search/{k}/links" for k in range(step + 1)])
             roots = components(links, f"{folder}/roots/{step}")
         members = members.join(started, ["bucket", "node"], "left_anti")
         if roots is not None:
