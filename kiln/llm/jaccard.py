@@ -28,6 +28,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,8 +36,7 @@ from pyspark.sql import functions as F
 from kiln.llm.rows import LOWER, as_bytes, slices
 from kiln.runtime import read_table, run_folder
 
-#: Coordinates of a point, and of the coarser point in which neighbours are summed.
-GROUPS = 128
+#: Coordinates of a coarse point; fine points have one for every two to four shingles.
 COARSE = 16
 COUNTERS = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -114,31 +114,48 @@ def node_of(found: np.ndarray) -> int:
     return int(mixed(np.add.reduce(mixed(found + BASE), keepdims=True) + np.uint64(len(found)))[0].astype(np.int64))
 
 
+def point_of(found: np.ndarray, groups: int | None = None) -> np.ndarray:
+    """How many hashes fall into each of ``groups`` equal ranges, a power of two; by default a quarter to half as many as hashes."""
+    bits = (groups.bit_length() if groups else max(5, len(found).bit_length() - 1)) - 1
+    return np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+
+
+def fine_bound(a: pd.Series, b: pd.Series) -> pd.Series:
+    """The sum of coordinate minima of two fine points; the finer one is first added up to the other's ranges."""
+    out = []
+    for pair in zip(a, b):
+        x, y = sorted((np.frombuffer(p, "<u4") for p in pair), key=len)
+        out.append(int(np.minimum(x, y.reshape(len(x), -1).sum(1)).sum()))
+    return pd.Series(out, dtype="int64")
+
+
 def profiles(docs: DataFrame, size: int, folder: str) -> tuple[DataFrame, np.ndarray]:
-    """(id, n, node, point) of every document, and the rarity level of each counter (0 for usual frequencies, then by powers of two)."""
+    """(id, n, node, coarse, point) of every document, and the rarity level of each counter (0 for usual frequencies, then by powers of two)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, held, waiting = np.zeros(COUNTERS, np.int64), [], 0
         for batch in slices(batches):
-            n, nodes, points = [], [], []
+            n, nodes, coarse, points = [], [], [], []
             for found in shingles(as_bytes(batch["text"]), size):
                 n.append(len(found))
                 nodes.append(node_of(found) if len(found) else None)
-                points.append(np.bincount((found >> np.uint64(57)).astype(np.int64), minlength=GROUPS).astype(np.int32))
+                coarse.append(point_of(found, COARSE))
+                points.append(point_of(found).astype("<u4").tobytes())
                 held.append(found)
                 waiting += len(found)
             if waiting > COUNTERS:
                 counts += counted(held)
                 held, waiting = [], 0
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.array(points, pa.list_(pa.int32())), pa.nulls(len(n), pa.binary())],
-                names)
+                [batch["id"], pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.array(coarse, pa.list_(pa.int64())),
+                 pa.array(points, pa.binary()), pa.nulls(len(n), pa.binary())], names)
         counts += counted(held)
         nothing = pa.nulls(1, pa.int64())
-        yield pa.RecordBatch.from_arrays([nothing, pa.array([-1], pa.int64()), nothing, pa.nulls(1, pa.list_(pa.int32())), pa.array([packed(counts)])], names)
+        yield pa.RecordBatch.from_arrays(
+            [nothing, pa.array([-1], pa.int64()), nothing, pa.nulls(1, pa.list_(pa.int64())), pa.nulls(1, pa.binary()), pa.array([packed(counts)])], names)
 
-    names = ["id", "n", "node", "point", "counts"]
-    docs.mapInArrow(read, "id long, n long, node long, point array<int>, counts binary").write.parquet(f"{folder}/profiles")
+    names = ["id", "n", "node", "coarse", "point", "counts"]
+    docs.mapInArrow(read, "id long, n long, node long, coarse array<long>, point binary, counts binary").write.parquet(f"{folder}/profiles")
     both = docs.sparkSession.read.parquet(f"{folder}/profiles")
     tables = both.filter("n < 0").select("counts")
     for parts in (64, 4):
@@ -259,8 +276,9 @@ def beside(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
 def verified(pairs: DataFrame, docs: DataFrame, profile: DataFrame, points: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """The pairs whose sets are similar enough: bounded by their points first, then compared in full."""
     spark = pairs.sparkSession
-    n_a, n_b = (F.aggregate(c, F.lit(0), lambda total, x: total + x) for c in ("a_value", "b_value"))
-    bounded = beside(pairs, points, "point").filter(may_link(n_a, n_b, overlap_bound(F.col("a_value"), F.col("b_value")), percent))
+    near = beside(pairs, points.select("node", F.struct("n", "point").alias("fine")), "fine")
+    bound = F.pandas_udf(fine_bound, "long")("a_value.point", "b_value.point")
+    bounded = near.filter(may_link(F.col("a_value.n"), F.col("b_value.n"), bound, percent))
     bounded.select("a", "b").write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     full_sets(docs, profile, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), size).write.parquet(f"{folder}/sets")
@@ -309,11 +327,9 @@ def near_duplicates(
     buckets = bucket_members(docs, shingle, percent, level, folder)
 
     points = profile.filter("n > 0").dropDuplicates(["node"]).drop("id")
-    width = GROUPS // COARSE
-    coarse = F.array(*[sum(F.element_at("point", g * width + k + 1) for k in range(width)) for g in range(COARSE)])
     above = [F.when(F.element_at("coarse", g + 1) * COARSE > F.col("n"), 2**g).otherwise(0) for g in range(3)]
     band = F.floor(F.log("n") / float(np.log(100 / percent)))
-    places = points.select("node", "n", coarse.alias("coarse")).withColumn("cell", band * 8 + sum(above))
+    places = points.select("node", "n", "coarse").withColumn("cell", band * 8 + sum(above))
     degrees = buckets.groupBy("node").agg(F.count("bucket").alias("degree"))
     members = buckets.join(places.join(degrees, "node"), "node").withColumn("root", F.col("node"))
     roots, starts, step = None, 1, 0
