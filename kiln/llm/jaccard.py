@@ -7,6 +7,7 @@ Every two documents whose sets of distinct shingles have a similarity of at leas
 2. In a common order of all shingles, rare ones first, two similar sets share a
    shingle among the first ``n - ceil(n * percent / 100) + 1``.  These shingles
    deal the nodes into buckets, so few dissimilar documents meet.
+   The first shingle that they share leaves both enough shingles after it.
 3. Inside a bucket, a node is a point: the counts of its shingles in hash groups.
    Points lie in cells with bounding boxes.  The sum of coordinate minima bounds
    the overlap of a set with a whole cell, then with each point in the cells that
@@ -38,7 +39,7 @@ from kiln.runtime import read_table, run_folder
 
 #: Coordinates of a coarse point; fine points have one for every two to four shingles.
 COARSE = 16
-COUNTERS = 1 << 20
+COUNTERS = 1 << 21
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -162,7 +163,7 @@ def profiles(docs: DataFrame, size: int, folder: str) -> tuple[DataFrame, np.nda
         tables = tables.repartition(parts).mapInArrow(added, "counts binary")
     total = sum((unpacked(row[0]) for row in tables.toLocalIterator()), np.zeros(COUNTERS, np.int64))
     usual = total.mean()
-    level = np.log2(np.maximum(1, (total - usual) / (4 + 3 * np.sqrt(usual))))
+    level = np.log2(np.maximum(1, (total - usual) / (2 + 3 * np.sqrt(usual))))
     return both.filter("n >= 0").drop("counts"), np.ceil(level).astype(np.uint8)
 
 
@@ -191,13 +192,13 @@ def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def bucket_members(docs: DataFrame, size: int, percent: int, level: np.ndarray, folder: str) -> DataFrame:
-    """(bucket, node): nodes that share one of their first shingles, for buckets of two nodes or more."""
+    """(bucket, node, rest): nodes that share one of their first shingles, and how many of each node's are not before it."""
     levels = docs.sparkSession.sparkContext.broadcast(level)
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in slices(batches):
-            keys, nodes, sizes = [np.zeros(0, np.uint64)], [], []
+            keys, nodes, rest = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for found in shingles(as_bytes(batch["text"]), size):
                 node = node_of(found) if len(found) else None
                 if node is None or node in done:
@@ -206,22 +207,23 @@ def bucket_members(docs: DataFrame, size: int, percent: int, level: np.ndarray,
                 rare = levels.value[(found & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
                 order = (rare << np.uint64(57)) | (found >> np.uint64(7))
                 take = len(found) - (len(found) * percent + 99) // 100 + 1
-                keys.append(np.partition(order, take - 1)[:take] if take < len(order) else order)
-                nodes.append(node)
-                sizes.append(len(keys[-1]))
+                keys.append(np.sort(np.partition(order, take - 1)[:take]))
+                nodes.append(np.full(take, node))
+                rest.append(len(found) - np.arange(take))
             if len(done) > 1_000_000:
                 done.clear()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).astype(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), sizes))], ["key", "node"])
+                [pa.array(np.concatenate(keys).astype(np.int64)), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(rest))], ["key", "node", "rest"])
 
-    rows = docs.mapInArrow(first, "key long, node long")
+    rows = docs.mapInArrow(first, "key long, node long, rest long")
     same = Window.partitionBy("key")
     shared = rows.select(
-        "node", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"),
+        "node", "rest", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"),
         F.bit_xor("node").over(same).alias("every"), F.count("node").over(same).alias("n"),
     ).filter("low <> high")
     # shingles with the same nodes make one bucket
-    shared.select(F.xxhash64("low", "high", "every", "n").alias("bucket"), "node").distinct().write.parquet(f"{folder}/buckets")
+    buckets = shared.groupBy(F.xxhash64("low", "high", "every", "n").alias("bucket"), "node").agg(F.max("rest").alias("rest"))
+    buckets.write.parquet(f"{folder}/buckets")
     return docs.sparkSession.read.parquet(f"{folder}/buckets")
 
 
@@ -252,16 +254,18 @@ def overlap_bound(point: Column, other: Column) -> Column:
 def search(members: DataFrame, percent: int, starts: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) that may be links, from up to ``starts`` nodes of each bucket to nodes of other components in it; and those starting nodes."""
     slot = F.pmod(F.xxhash64("node"), F.lit(starts))
-    start = members.groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("degree", "node", "n", "coarse", "root")).alias("start"))
+    start = members.groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("degree", "node", "n", "rest", "coarse", "root")).alias("start"))
     cells = members.groupBy("bucket", "cell").agg(
-        F.min("n").alias("least_n"), F.max("n").alias("most_n"),
+        F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.max("rest").alias("most_rest"),
         F.array(*[F.max(F.element_at("coarse", g + 1)) for g in range(COARSE)]).alias("corner"))
     a, least, most = F.col("start.n"), F.col("least_n"), F.col("most_n")
     near = start.join(cells, "bucket").filter(
         (most * 100 >= a * percent) & (a * 100 >= least * percent)
-        & may_link(a, F.greatest(least, F.ceil(a * percent / 100)), overlap_bound(F.col("start.coarse"), F.col("corner")), percent))
+        & may_link(a, F.greatest(least, F.ceil(a * percent / 100)), F.least(
+            F.col("start.rest"), F.col("most_rest"), overlap_bound(F.col("start.coarse"), F.col("corner"))), percent))
     pairs = near.select("bucket", "cell", "start").join(members, ["bucket", "cell"]).filter(
-        (F.col("root") != F.col("start.root")) & may_link(a, F.col("n"), F.least(a, F.col("n"), overlap_bound(F.col("start.coarse"), F.col("coarse"))), percent))
+        (F.col("root") != F.col("start.root")) & may_link(
+            a, F.col("n"), F.least(F.col("start.rest"), F.col("rest"), overlap_bound(F.col("start.coarse"), F.col("coarse"))), percent))
     pairs = pairs.select(F.least("node", "start.node").alias("a"), F.greatest("node", "start.node").alias("b")).distinct()
     return pairs, start.select("bucket", "start.node")
 
