@@ -68,44 +68,75 @@ def read_frame(data: memoryview, at: int) -> tuple[memoryview, int]:
 class PieceEncoder:
     """Token ids of whole texts by a byte-level BPE tokenizer, as little-endian bytes.
 
-    The tokenizer never joins a character to white space after it, so a text can
-    be cut before each run of white space and the ids of the pieces joined.  Most
-    pieces are frequent words, whose ids are remembered.  Texts with other white
-    space than blanks and line feeds, or with a special token's string, are encoded whole.
+    The tokenizer never joins a character to white space after it, nor a letter to a
+    full stop or comma after it.  So a text can be cut before each run of white space and
+    the ids of the pieces joined.  Most pieces are frequent words, whose ids are
+    remembered; new ones are encoded together and told apart by their lengths in bytes.
+    Texts with other white space than blanks and line feeds, or with a special token's
+    string, are encoded whole.
     """
 
     PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-    OTHER_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0 ᠎ -​    ⁠　﻿]")
+    OTHER_SPACE = re.compile("[\x00\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
 
-    def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, limit: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4"
+        size = self.tokenizer.get_vocab_size()
+        self.dtype = np.dtype("<u2" if size <= 2**16 else "<u4")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # one character of a token's written form stands for one byte
+        self.lengths = np.array([len(self.tokenizer.id_to_token(k) or "") for k in range(size)])
         self.known: dict[str, bytes] = {}
         self.limit = limit
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, text: str) -> bytes:
-        if self.OTHER_SPACE.search(text) or any(s in text for s in self.special):
-            return self._encode([text])[0]
+    def whole(self, text: str) -> np.ndarray:
+        """Ids of one string as the tokenizer gives them."""
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    def learn(self, pieces: list[str]) -> bool:
+        """Remember the ids of new pieces; False if one of them needs its whole text."""
+        if self.OTHER_SPACE.search("".join(pieces)) or any(s in p for s in self.special for p in pieces):
+            return False
+        ending = {p: p[:-1] for p in pieces if p[-1] in ".," and p[-2:-1].isalpha()}
+        plain = [p for p in {".", ",", *(ending.get(p, p) for p in pieces)} if p not in self.known]
+        apart = [p for p in plain if p[0] in " \n" and p[-1] not in " \n"]
+        if apart:
+            ids = self.whole("".join(apart))
+            ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(p.encode()) for p in apart])) + 1
+            data, width, start = ids.tobytes(), self.dtype.itemsize, 0
+            for piece, end in zip(apart, (ends * width).tolist()):
+                self.known[piece] = data[start:end]
+                start = end
+        for piece in plain:
+            if piece not in self.known:
+                self.known[piece] = self.whole(piece).tobytes()
+        for piece, start in ending.items():
+            self.known[piece] = self.known[start] + self.known[piece[-1]]
+        return True
+
+    def pieces(self, text: str) -> list[str]:
+        """The text, cut before each run of white space."""
         if "  " in text or "\n\n" in text or " \n" in text or "\n " in text:
-            pieces = self.PIECES.findall(text)
-        else:
-            pieces = text.replace(" ", "\t ").replace("\n", "\t\n").split("\t")
-        ids = list(map(self.known.get, pieces))
-        if None in ids:
-            new = list({p for p, i in zip(pieces, ids) if i is None})
-            if len(self.known) > self.limit:
-                self.known.clear()
-            found = dict(zip(new, self._encode(new)))
-            ids = [found[p] if i is None else i for p, i in zip(pieces, ids)]
-            self.known.update(found)
-        return b"".join(ids)
+            return self.PIECES.findall(text)
+        return text.replace(" ", "\x00 ").replace("\n", "\x00\n").split("\x00")
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; new pieces of all texts are learned together."""
+        if len(self.known) > self.limit:
+            self.known.clear()
+        self.known[""] = b""
+        cut = [None if "\x00" in t else self.pieces(t) for t in texts]
+        new = {p for pieces in cut if pieces for p in pieces if p not in self.known}
+        if new and not self.learn(list(new)):
+            for k, pieces in enumerate(cut):
+                missing = [p for p in set(pieces or ()) if p not in self.known]
+                if missing and not self.learn(missing):
+                    cut[k] = None
+        get = self.known.__getitem__
+        return [self.whole(t).tobytes() if pieces is None else b"".join(map(get, pieces)) for t, pieces in zip(texts, cut)]
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
@@ -130,7 +161,7 @@ def write_token_records(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_file)
-        width = np.dtype(encode.dtype).itemsize
+        width = encode.dtype.itemsize
         end = np.array([end_id], encode.dtype).tobytes()
         part = TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)
@@ -138,8 +169,8 @@ def write_token_records(
         for batch in slices(batches):
             if out is None:
                 out = store.open_output_stream(f"{root}/{name}.records")
-            for doc_id, text in zip(batch.column(0).to_pylist(), as_text(batch.column(1))):
-                payload = encode(text) + end
+            for doc_id, payload in zip(batch.column(0).to_pylist(), encode(as_text(batch.column(1)))):
+                payload += end
                 ids += len(payload) // width
                 record = frame(struct.pack("<q", NO_ID if doc_id is None else doc_id) + payload)
                 out.write(record)
