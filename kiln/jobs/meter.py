@@ -354,6 +354,11 @@ def meter_weekly_learned_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 # --- one-step baselines on daily series ------------------------------------------------------------
 
+def first_validation_day(n: F.Column, split: float) -> F.Column:
+    """floor(split * n), counted in thousandths so that no day is lost to rounding."""
+    return F.floor(n.cast("long") * round(1000 * split) / 1000)
+
+
 def seasonal_baselines(daily: DataFrame, split: float = 0.7, window: int = 30, period: int = 7, diff_window: int = 14, smooth: int = 3) -> DataFrame:
     """MAE of naive, moving-average, differenced and smoothed-differenced one-step forecasts per meter."""
     x = F.col("x")
@@ -371,7 +376,7 @@ def seasonal_baselines(daily: DataFrame, split: float = 0.7, window: int = 30, p
             "smoothed"
         ),
     )
-    valid = fc.filter(F.col("t") >= F.floor(F.col("n") * split))
+    valid = fc.filter(F.col("t") >= first_validation_day(F.col("n"), split))
     methods = ["naive", "moving_average", "differenced", "smoothed"]
     long = valid.select(
         "meter_id", "x", F.explode(F.array(*[F.struct(F.lit(m).alias("method"), F.col(m).alias("f")) for m in methods])).alias("m")

@@ -111,11 +111,11 @@ def _bounded_vocabulary(vocab: DataFrame) -> dict[str, int]:
 
 def wordpiece_column(spark: SparkSession, tokens: F.Column, vocab: dict[str, int], unk: str = "[UNK]") -> F.Column:
     """WordPiece pieces for an array of basic tokens, with a per-task memo of words already split."""
-    bc = spark.sparkContext.broadcast(frozenset(vocab))
+    bc = spark.sparkContext.broadcast(list(vocab))
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def split_words(batch: pd.Series) -> pd.Series:
-        words = bc.value
+        tree = tx.PieceTree(bc.value, unk)
         memo: dict[str, list[str]] = {}
         out = []
         for toks in batch:
@@ -124,7 +124,7 @@ def wordpiece_column(spark: SparkSession, tokens: F.Column, vocab: dict[str, int
                 for t in toks:
                     got = memo.get(t)
                     if got is None:
-                        got = tx.wordpiece(t, words, unk)
+                        got = tree.split(t)
                         memo[t] = got
                     pieces.extend(got)
             out.append(pieces)

@@ -68,10 +68,13 @@ def reading_ts(date_col: Column, time_col: Column) -> Column:
     return F.when(ok, F.when((hh < 24) & (mi < 60) & (seconds < 60), ts))
 
 
+DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def measure_value(raw: Column) -> Column:
     """Trimmed decimal text as a double; '?', empty or non-numeric text is NULL."""
     t = F.trim(raw, F.lit(" \t\n\r\f"))
-    return F.when((t != "?") & (t != ""), t.try_cast("double"))
+    return F.when(t.rlike(DECIMAL_RE), t.try_cast("double"))
 
 
 def with_reading_ts(raw: DataFrame) -> DataFrame:

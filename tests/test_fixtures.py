@@ -8,6 +8,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from kiln.jobs.meter import first_validation_day
+from kiln.sources.meter import measure_value
+from kiln.streaming.epochs import read_before
 from kiln.functions import text as tx
 from kiln.jobs import images, meter, reviews, scores
 from kiln.operators import metrics, prep, scoring, timeseries
@@ -127,9 +130,28 @@ def test_normalize_text(spark):
 
 def test_wordpiece_fixtures():
     vocab = {"un", "##aff", "##able", "[UNK]"}
-    assert tx.wordpiece("unaffable", vocab) == ["un", "##aff", "##able"]
-    assert tx.wordpiece("unaffablex", vocab) == ["[UNK]"]
-    assert tx.wordpiece("u" * 401, vocab | {"u", "##u"}) == ["[UNK]"]
+    assert tx.PieceTree(vocab).split("unaffable") == ["un", "##aff", "##able"]
+    assert tx.PieceTree(vocab).split("unaffablex") == ["[UNK]"]
+    assert tx.PieceTree(vocab | {"u", "##u"}).split("u" * 401) == ["[UNK]"]
+    assert len(tx.PieceTree(vocab | {"u", "##u"}).split("u" * 400)) == 400
+
+
+def test_measures_are_decimal_numbers(spark):
+    raw = [(" 1.5",), ("-2",), ("1e3",), (".5",), ("NaN",), ("1d",), ("2.5f",), ("Infinity",), ("?",), ("",), (None,)]
+    rows = spark.createDataFrame(raw, "t string").select(measure_value(F.col("t")).alias("x")).collect()
+    assert [r.x for r in rows] == [1.5, -2.0, 1000.0, 0.5] + [None] * 7
+
+
+def test_backtest_split_counts_days_exactly(spark):
+    for n, first in ((90, 63), (170, 119), (180, 126), (330, 231), (91, 63)):
+        day = spark.createDataFrame([(n,)], "n int").select(first_validation_day(F.col("n"), 0.7).alias("t")).first()
+        assert day.t == first
+
+
+def test_reading_a_table_that_a_first_empty_batch_made(spark, tmp_path):
+    schema = "id long, epoch int"
+    spark.createDataFrame([], schema).write.partitionBy("epoch").parquet(f"{tmp_path}/out")
+    assert read_before(spark, f"{tmp_path}/out", 1, "id long").count() == 0
 
 
 def test_padding_rules(spark):
