@@ -63,20 +63,23 @@ class Windows:
         by_length = defaultdict(list)
         for window in self.items:
             by_length[len(window)].append(window)
-        self.hashes = {n: np.unique(np.concatenate([rolling_hash(np.array(w, np.uint64), n) for w in ws])) for n, ws in by_length.items()}
-        self.seen = {n: np.bincount((h & np.uint64(0xFFFFF)).astype(np.int64), minlength=1 << 20) > 0 for n, h in self.hashes.items()}
+        self.seen = {}
+        for n, windows in by_length.items():
+            self.seen[n] = np.zeros(1 << 20, bool)
+            hashes = np.concatenate([rolling_hash(np.array(w, np.uint64), n) for w in windows])
+            self.seen[n][(hashes & np.uint64(0xFFFFF)).astype(np.int64)] = True
 
     def scan(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """(start, end) of every window that occurs in ``words``, in word positions, and the items hit."""
         ids = np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint64, len(words))
         spans, items = [], set()
-        for n, hashes in self.hashes.items():
+        for n, seen in self.seen.items():
             found = rolling_hash(ids, n)
-            at = np.flatnonzero(self.seen[n][(found & np.uint64(0xFFFFF)).astype(np.int64)])
-            for k in at[np.isin(found[at], hashes)] if len(at) else at:
+            at = np.flatnonzero(seen[(found & np.uint64(0xFFFFF)).astype(np.int64)])
+            for k in at.tolist():
                 hit = self.items.get(tuple(ids[k : k + n].tolist()))
                 if hit:
-                    spans.append((int(k), int(k) + n))
+                    spans.append((k, k + n))
                     items |= hit
         return spans, items
 
