@@ -27,12 +27,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.rows import as_text, slices
+from kiln.llm.rows import slices_of_bytes
 from kiln.runtime import read_table, run_folder
 
 HEAD = struct.Struct("<QI")
@@ -69,14 +70,13 @@ class PieceEncoder:
     """Token ids of whole texts by a byte-level BPE tokenizer, as little-endian bytes.
 
     The tokenizer never joins a character to white space after it, nor a letter to a
-    full stop or comma after it.  So a text can be cut before each run of white space and
-    the ids of the pieces joined.  Most pieces are frequent words, whose ids are
-    remembered; new ones are encoded together and told apart by their lengths in bytes.
-    Texts with other white space than blanks and line feeds, or with a special token's
-    string, are encoded whole.
+    full stop or comma after it.  So the texts of a batch are cut before each run of white
+    space, each different piece is encoded once, and the ids of the pieces are joined.
+    Frequent pieces are remembered between batches; new ones are encoded together and told
+    apart by their lengths in bytes.  Texts with other white space than blanks and line
+    feeds, or with a special token's string, are encoded whole.
     """
 
-    PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
     OTHER_SPACE = re.compile("[\x00\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
 
     def __init__(self, tokenizer_file: str, limit: int = 1_500_000):
@@ -89,17 +89,24 @@ class PieceEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # one character of a token's written form stands for one byte
         self.lengths = np.array([len(self.tokenizer.id_to_token(k) or "") for k in range(size)])
-        self.known: dict[str, bytes] = {}
+        #: The ids of a piece; None if a text with it must be encoded whole.
+        self.known: dict[str, bytes | None] = {}
         self.limit = limit
 
     def whole(self, text: str) -> np.ndarray:
         """Ids of one string as the tokenizer gives them."""
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
 
-    def learn(self, pieces: list[str]) -> bool:
-        """Remember the ids of new pieces; False if one of them needs its whole text."""
-        if self.OTHER_SPACE.search("".join(pieces)) or any(s in p for s in self.special for p in pieces):
-            return False
+    def needs_whole_text(self, piece: str) -> bool:
+        """Whether the ids of ``piece`` may depend on the text around it."""
+        return bool(self.OTHER_SPACE.search(piece)) or any(s in piece for s in self.special)
+
+    def learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces."""
+        if self.needs_whole_text("".join(pieces)):
+            odd = {p for p in pieces if self.needs_whole_text(p)}
+            self.known.update(dict.fromkeys(odd))
+            pieces = [p for p in pieces if p not in odd]
         ending = {p: p[:-1] for p in pieces if p[-1] in ".," and p[-2:-1].isalpha()}
         plain = [p for p in {".", ",", *(ending.get(p, p) for p in pieces)} if p not in self.known]
         apart = [p for p in plain if p[0] in " \n" and p[-1] not in " \n"]
@@ -115,28 +122,45 @@ class PieceEncoder:
                 self.known[piece] = self.whole(piece).tobytes()
         for piece, start in ending.items():
             self.known[piece] = self.known[start] + self.known[piece[-1]]
-        return True
-
-    def pieces(self, text: str) -> list[str]:
-        """The text, cut before each run of white space."""
-        if "  " in text or "\n\n" in text or " \n" in text or "\n " in text:
-            return self.PIECES.findall(text)
-        return text.replace(" ", "\x00 ").replace("\n", "\x00\n").split("\x00")
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text; new pieces of all texts are learned together."""
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; null is empty."""
         if len(self.known) > self.limit:
             self.known.clear()
-        self.known[""] = b""
-        cut = [None if "\x00" in t else self.pieces(t) for t in texts]
-        new = {p for pieces in cut if pieces for p in pieces if p not in self.known}
-        if new and not self.learn(list(new)):
-            for k, pieces in enumerate(cut):
-                missing = [p for p in set(pieces or ()) if p not in self.known]
-                if missing and not self.learn(missing):
-                    cut[k] = None
-        get = self.known.__getitem__
-        return [self.whole(t).tobytes() if pieces is None else b"".join(map(get, pieces)) for t, pieces in zip(texts, cut)]
+        texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), "")])
+        bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        if bounds[0] == bounds[-1]:
+            return [b""] * len(texts)
+        data = np.frombuffer(texts.buffers()[2], np.uint8)[: bounds[-1]]
+        space = (data == 32) | (data == 10)
+        starts = space.copy()
+        starts[1:] &= ~space[:-1]
+        starts[: bounds[0]] = False
+        starts[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
+        cuts = np.append(np.flatnonzero(starts), bounds[-1])
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2]).dictionary_encode()
+        different, which = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
+
+        new = [p for p in different if p not in self.known]
+        if new:
+            self.learn(new)
+        ids = [self.known[p] for p in different]
+        odd = np.array([i is None for i in ids])
+        ids = [i or b"" for i in ids]
+        pool = np.frombuffer(b"".join(ids), self.dtype)
+        sizes = np.array([len(i) for i in ids]) // self.dtype.itemsize
+        counts = sizes[which]
+        ends = np.cumsum(counts)
+        shift = (np.cumsum(sizes) - sizes)[which] - (ends - counts)
+        joined = pool[np.repeat(shift, counts) + np.arange(ends[-1])].tobytes()
+
+        first = np.searchsorted(cuts, bounds)
+        at = (np.append(0, ends)[first] * self.dtype.itemsize).tolist()
+        out = [joined[a:b] for a, b in zip(at, at[1:])]
+        if odd.any():
+            for k in np.unique(np.searchsorted(first, np.flatnonzero(odd[which]), "right") - 1).tolist():
+                out[k] = self.whole(texts[k].as_py()).tobytes()
+        return out
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
@@ -166,10 +190,10 @@ def write_token_records(
         part = TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)
         name, out, offsets, at, ids = f"part-{part:06d}-{uuid.uuid4().hex}", None, [], 0, 0
-        for batch in slices(batches):
+        for batch in slices_of_bytes(batches, 1):
             if out is None:
                 out = store.open_output_stream(f"{root}/{name}.records")
-            for doc_id, payload in zip(batch.column(0).to_pylist(), encode(as_text(batch.column(1)))):
+            for doc_id, payload in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 payload += end
                 ids += len(payload) // width
                 record = frame(struct.pack("<q", NO_ID if doc_id is None else doc_id) + payload)
