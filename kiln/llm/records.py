@@ -79,7 +79,7 @@ class PieceEncoder:
 
     OTHER_SPACE = re.compile("[\x00\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
 
-    def __init__(self, tokenizer_file: str, limit: int = 1_500_000):
+    def __init__(self, tokenizer_file: str, limit: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
