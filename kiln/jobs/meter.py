@@ -8,7 +8,9 @@ meter, whose daily series is bounded by the calendar span, not the data volume.
 
 from __future__ import annotations
 
-import os
+import datetime as dt
+import hashlib
+import uuid
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -94,57 +96,46 @@ def meter_ingest(spark: SparkSession, root: str) -> DataFrame:
     return good
 
 
-def merged_readings(spark: SparkSession, deltas_path: str) -> DataFrame:
-    """The keyed readings table: every merged delivery resolved to the earliest one per (meter_id, ts)."""
-    deltas = spark.read.parquet(deltas_path).select(
-        "meter_id", "ts", *MEASURES, F.col("first_received_at").alias("received_at")
-    )
-    return src.first_deliveries(deltas)
+MERGED_FILES = "merge string, since timestamp, path string, modified timestamp"
 
 
-def merge_in_batches(spark: SparkSession, raw: DataFrame, table_path: str) -> DataFrame:
-    """Upsert raw deliveries batch by batch (calendar day of received_at, in order) into a table keyed by (meter_id, ts).
+def merge_landed_files(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Upsert the raw files at ``source`` that were not merged before into the table keyed by (meter_id, ts).
 
-    Each batch is written as its own partition of the table's delta log; the partition appears atomically when its write
-    commits, so it doubles as the commit record.  A restarted run skips
-    committed batches and resumes from the first missing one, and a batch
-    merged twice replaces its own partition.  Reads resolve the upsert by
-    keeping the earliest received_at per key (merge on read), so the result
-    does not depend on batch boundaries.
+    Each merge writes the typed rows of the new files once, to its own folder, and then
+    records those files; a merge that was stopped has no record, so the next one takes its
+    files again.  Reading keeps the earliest delivery of each key over all recorded merges,
+    so the result does not depend on which files came together.  If a merged file has been
+    rewritten in place, all files are merged anew and earlier merges no longer count.
     """
+    raw = spark.read.parquet(source)
     src.check_raw_schema(raw)
-    with_ts = src.with_reading_ts(raw).withColumn("_batch", F.to_date(F.col("received_at").cast("timestamp_ntz")))
-    typed = typed_with_batch(with_ts)
-    batches = sorted(r[0] for r in typed.select("_batch").distinct().collect())
-    deltas = f"{table_path}/deltas"
-    for b in batches:
-        if path_exists(spark, f"{deltas}/_batch={b.isoformat()}"):
-            continue
-        rows = typed.filter(F.col("_batch") == F.lit(b)).withColumnRenamed("received_at", "first_received_at")
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch")
-            .parquet(deltas)
-        )
-    return merged_readings(spark, deltas)
-
-
-def typed_with_batch(with_ts: DataFrame) -> DataFrame:
-    return with_ts.filter(F.col("ts").isNotNull()).select(
-        "meter_id",
-        "ts",
-        *[src.measure_value(F.col(m)).alias(m) for m in MEASURES],
-        F.col("received_at").cast("timestamp_ntz").alias("received_at"),
-        "_batch",
-    )
+    # only names and times: the contents column is not read
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    landed = {r.path: r.modificationTime for r in files.select("path", "modificationTime").collect()}
+    log, rows = f"{table}/merged_files", f"{table}/readings"
+    done = spark.read.schema(MERGED_FILES).parquet(log).collect() if path_exists(spark, log) else []
+    since = max((r.since for r in done), default=None)
+    done = [r for r in done if r.since == since]
+    known = {r.path: r.modified for r in done}
+    rewritten = any(known.get(path, modified) != modified for path, modified in landed.items())
+    if rewritten or since is None:
+        since, done, known = dt.datetime.now(), [], {}
+    new = [path for path in landed if path not in known]
+    merges = {r.merge for r in done}
+    if new:
+        merge = uuid.uuid4().hex
+        src.typed_readings(src.with_reading_ts(spark.read.schema(raw.schema).parquet(*new))).write.parquet(f"{rows}/{merge}")
+        spark.createDataFrame([(merge, since, path, landed[path]) for path in new], MERGED_FILES).write.mode("append").parquet(log)
+        merges.add(merge)
+    return src.first_deliveries(spark.read.parquet(*[f"{rows}/{merge}" for merge in sorted(merges)]))
 
 
 def meter_readings_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Raw readings merged day by day of arrival into the typed table by upsert on (meter_id, ts)."""
-    base = workspace(spark, "meter_merge", os.path.basename(root.rstrip("/")))
-    table = merge_in_batches(spark, raw_readings(spark, root), base + "/readings")
-    return table.select("meter_id", "ts", *MEASURES, "first_received_at")
+    """Raw readings that landed since the last merge, upserted into the typed table on (meter_id, ts)."""
+    source = f"{root.rstrip('/')}/meter_readings.parquet"
+    table = workspace(spark, "meter_merge", hashlib.sha256(source.encode()).hexdigest()[:16])
+    return merge_landed_files(spark, source, table).select("meter_id", "ts", *MEASURES, "first_received_at")
 
 
 # --- gap fill and daily totals -------------------------------------------------------------------

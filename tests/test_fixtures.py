@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kiln.jobs.meter import first_validation_day
+from kiln.sources import meter as src
 from kiln.sources.meter import measure_value
 from kiln.streaming.epochs import read_before
 from kiln.functions import text as tx
@@ -245,3 +246,24 @@ def test_join_codes_match_fitted_codes(spark):
     vocab = prep.ordinal_vocabularies(df.filter("id < 4"), ["cat"])
     joined = {r["id"]: r["cat_code"] for r in prep.ordinal_codes_by_join(df, ["cat"], vocab).collect()}
     assert fitted == joined == {1: 1, 2: 0, 3: 1, 4: 2}
+
+
+def test_merge_takes_files_that_land_later_once(spark, tmp_path):
+    def land(folder, rows):
+        raw = spark.createDataFrame(
+            [(1, "1/1/2024", time, power, *["1"] * 6, dt.datetime(2024, 1, 1, hour)) for time, power, hour in rows], src.RAW_SCHEMA
+        )
+        raw.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{folder}")
+
+    def merged(folder):
+        out = meter.merge_landed_files(spark, f"{tmp_path}/{folder}", f"{tmp_path}/tables/{folder}")
+        return {(r.ts.hour, r.global_active_power, r.first_received_at.hour) for r in out.collect()}
+
+    land("a", [("01:00:00", "2.0", 5), ("02:00:00", "3.0", 5)])
+    assert merged("a") == {(1, 2.0, 5), (2, 3.0, 5)}
+    # the same arrival day again: an earlier delivery, a repeated one and a new reading
+    land("a", [("01:00:00", "1.5", 4), ("02:00:00", "9.0", 6), ("03:00:00", "4.0", 5)])
+    assert merged("a") == merged("a") == {(1, 1.5, 4), (2, 3.0, 5), (3, 4.0, 5)}
+    assert spark.read.parquet(f"{tmp_path}/tables/a/merged_files").count() == 2
+    land("b", [("01:00:00", "7.0", 5)])
+    assert merged("b") == {(1, 7.0, 5)}
