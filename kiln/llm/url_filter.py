@@ -3,16 +3,17 @@
 Rules decide the urls they fit.  They also label the pages from which the
 filter learns to judge the rest:
 
-1. Paths form a tree for each host.  A segment that holds a fair share of its
-   host's pages stays; all others at its level are variable and become ``*``.
-2. A branch whose share of blocked pages does not differ statistically from its
-   parent's (the same template with its first fixed segment variable) is merged into it.
-3. The blocked share of a template is smoothed towards the share of the same
-   template on all hosts, and that one towards the share of all labelled pages.
-   Templates with half or more blocked are rejected.
+1. The paths of all hosts form one tree.  A segment with enough pages under its
+   own branch stays; the others of the branch are variable and become ``*``.
+2. A page is judged by the branches on its way down the tree.  Each branch is seen
+   on all hosts first and then on the page's own, so a host with few pages in a
+   section is judged by what other hosts show about that section.
+3. The blocked share of a branch is smoothed towards the estimate so far, and
+   ignored where it does not differ from it statistically.  Pages with an
+   estimate of one half or more are blocked.
 
 Everything is counted over all pages.  Only segments and templates that survive
-the counts are joined back to the pages.
+the counts are joined back to the paths.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.runtime import read_table
+from kiln.runtime import cut_lineage, read_table
 
 #: (verdict, host, beginning of the path)
 RULES = (
@@ -51,40 +52,44 @@ def longest_rule(rules: Sequence[tuple[str, str, str]]) -> Column:
     return found
 
 
-def with_templates(pages: DataFrame, depth: int = 6, share: float = 0.02, least: int = 5) -> DataFrame:
-    """Add ``template``: the path with variable segments as ``*`` and everything below ``depth`` as one ``*``."""
+def with_templates(paths: DataFrame, depth: int = 6, least: int = 5) -> DataFrame:
+    """Add ``template``: the path with variable segments as ``*`` and everything below ``depth`` as one ``*``.
+
+    A segment stays if at least ``least`` of the ``pages`` have it below the same template.
+    """
     parts = F.slice(F.split("path", "/"), 2, depth + 1)
-    pages = pages.withColumn("parts", F.when(F.size(parts) > depth, F.concat(F.slice(parts, 1, depth), F.array(F.lit("*")))).otherwise(parts))
-    segments = pages.select("host", F.posexplode("parts").alias("level", "segment")).groupBy("host", "level", "segment").count()
-    levels = segments.groupBy("host", "level").agg(F.sum("count").alias("pages"))
-    fixed = segments.filter(F.col("count") >= least).join(levels, ["host", "level"]).filter(F.col("count") >= share * F.col("pages"))
-    # at most 1 / share segments of each level
-    fixed = fixed.groupBy("host").agg(F.collect_set(F.concat_ws("/", "level", "segment")).alias("fixed"))
-    kept = F.transform("parts", lambda s, i: F.when(F.array_contains("fixed", F.concat_ws("/", i, s)), s).otherwise("*"))
-    template = F.coalesce(F.concat_ws("/", kept), F.regexp_replace(F.concat_ws("/", "parts"), "[^/]+", "*"))
-    return pages.join(fixed, "host", "left").withColumn("template", template).drop("parts", "fixed")
-
-
-def judge_templates(pages: DataFrame, weight: float = 5.0, z: float = 1.96) -> DataFrame:
-    """(host, template, blocked_share) from the pages of each template that rules have labelled."""
-    blocked = F.when(F.col("found.verdict") == "block", 1).when(F.col("found.verdict") == "allow", 0)
-    parent = F.regexp_replace("template", r"^((?:\*?/)*)[^/*]+", "$1*")
-    counts = pages.groupBy("host", "template").agg(F.count(blocked).alias("n"), F.coalesce(F.sum(blocked), F.lit(0)).alias("bad"))
-    counts = counts.withColumn("parent", parent)
-    shape = counts.groupBy("template").agg(F.sum("n").alias("shape_n"), F.sum("bad").alias("shape_bad"))
-    above = counts.groupBy("host", "parent").agg(F.sum("n").alias("parent_n"), F.sum("bad").alias("parent_bad"))
-    total = counts.agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad")).withColumn("one", F.lit(1))
-    rows = counts.join(shape, "template").join(above, ["host", "parent"]).withColumn("one", F.lit(1)).join(F.broadcast(total), "one")
-
-    def smoothed(bad: Column | str, n: Column | str, prior: Column) -> Column:
-        return (F.col(bad) + weight * prior) / (F.col(n) + weight)
-
-    everywhere = smoothed("all_bad", "all_n", F.lit(0.5))
-    prior = smoothed("shape_bad", "shape_n", everywhere)
-    own, parents = smoothed("bad", "n", prior), smoothed("parent_bad", "parent_n", prior)
-    differs = F.abs(own - parents) > z * F.sqrt(parents * (1 - parents) / F.greatest(F.col("n"), F.lit(1)))
-    merged = (F.col("n") > 0) & ~differs
-    return rows.select("host", "template", F.when(merged, parents).otherwise(own).alias("blocked_share"))
+    parts = F.when(F.size(parts) > depth, F.concat(F.slice(parts, 1, depth), F.array(F.lit("*")))).otherwise(parts)
+    paths = cut_lineage(paths.withColumns({"parts": parts, "template": F.lit("")}))
+    for level in range(paths.agg(F.max(F.size("parts"))).first()[0] or 0):
+        paths = paths.withColumn("segment", F.get("parts", F.lit(level)))
+        fixed = paths.filter("segment is not null").groupBy("template", "segment").agg(F.sum("pages").alias("n"))
+        fixed = fixed.filter(F.col("n") >= least).select("template", "segment", F.col("segment").alias("kept"))
+        longer = F.concat("template", F.lit("/"), F.coalesce("kept", F.lit("*")))
+        paths = paths.join(fixed, ["template", "segment"], "left")
+        paths = cut_lineage(paths.withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(longer)).drop("segment", "kept"))
+    return paths.drop("parts")
+
+
+def judge_templates(paths: DataFrame, weight: float = 5.0, z: float = 1.96) -> DataFrame:
+    """(host, template, blocked_share) from the ``labelled`` and ``blocked`` pages of all branches above each template."""
+    counts = paths.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("bad"))
+    names = F.split("template", "/")
+    branches = F.transform(names, lambda _, i: F.array_join(F.slice(names, 1, i + 1), "/"))
+    steps = counts.select("host", "template", "n", "bad", F.posexplode(branches).alias("level", "branch"))
+    own = steps.groupBy("host", "branch").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    everywhere = own.groupBy("branch").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
+    seen = steps.drop("n", "bad").join(own, ["host", "branch"]).join(everywhere, "branch")
+    ways = seen.groupBy("host", "template").agg(F.sort_array(F.collect_list(F.struct("level", "all_n", "all_bad", "n", "bad"))).alias("way"))
+
+    def refined(share: Column, n: Column, bad: Column) -> Column:
+        smoothed = (bad + weight * share) / (n + weight)
+        differs = F.abs(smoothed - share) > z * F.sqrt(share * (1 - share) / F.greatest(n, F.lit(1)))
+        return F.when(differs, smoothed).otherwise(share)
+
+    # two entries for each branch: all hosts, then the own one
+    pairs = F.flatten(F.transform("way", lambda w: F.array(
+        F.struct(w["all_n"].alias("n"), w["all_bad"].alias("bad")), F.struct(w["n"].alias("n"), w["bad"].alias("bad")))))
+    return ways.select("host", "template", F.aggregate(pairs, F.lit(0.5), lambda share, x: refined(share, x["n"], x["bad"])).alias("blocked_share"))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, url_col: str = "url") -> DataFrame:
@@ -94,11 +99,13 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     """
     host, path = host_and_path(F.col(url_col))
     pages = pages.withColumns({"host": host, "path": path}).withColumn("found", longest_rule(rules))
-    pages = with_templates(pages)
-    shares = judge_templates(pages)
+    blocked = F.count(F.when(F.col("found.verdict") == "block", 1))
+    paths = pages.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"), F.count("found.verdict").alias("labelled"), blocked.alias("blocked"))
+    paths = with_templates(paths)
+    shares = paths.select("host", "path", "template").join(judge_templates(paths), ["host", "template"]).select("host", "path", "blocked_share")
     learned = F.when(F.col("blocked_share") >= 0.5, "block").otherwise("allow")
-    out = pages.join(shares, ["host", "template"], "left")
-    return out.withColumns({"rule": F.col("found.rule"), "verdict": F.coalesce("found.verdict", learned)}).drop("found", "template", "blocked_share")
+    out = pages.join(shares, ["host", "path"], "left")
+    return out.withColumns({"rule": F.col("found.rule"), "verdict": F.coalesce("found.verdict", learned)}).drop("found", "blocked_share")
 
 
 def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:

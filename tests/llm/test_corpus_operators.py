@@ -214,6 +214,17 @@ def test_url_rules_and_templates(spark):
     assert {(r.path[1:3], r.verdict) for r in found if r.host == "new.net"} == {("fr", "allow"), ("de", "block")}
 
 
+def test_sections_with_few_pages_on_a_host_are_judged_by_other_hosts(spark):
+    rules = [("block", f"h{k}.com", "/casino/") for k in range(9)] + [("allow", f"h{k}.com", "/") for k in range(9)] + [("allow", "big.net", "/s")]
+    urls = [f"http://h{k % 9}.com/{s}/{k}" for k in range(90) for s in ("casino", "news", "wiki")]
+    urls += ["http://small.net/casino/1", "http://small.net/news/1"]
+    # a hot host with 80 sections, each under 2% of its pages
+    urls += [f"http://big.net/s{s}/{k}" for s in range(79) for k in range(10)] + [f"http://big.net/casino/{k}" for k in range(10)]
+    found = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).filter("rule is null").collect()
+    assert {(r.host, r.path.split("/")[1], r.verdict) for r in found} == {
+        ("small.net", "casino", "block"), ("small.net", "news", "allow"), ("big.net", "casino", "block")}
+
+
 def test_personal_data_and_revealing_terms(spark):
     card = "4539 1488 0343 6467"  # made up, with a right check digit
     text = f"a@b.co_x@d.ef 1.2.3.4.5 300.1.1.1 x {card} +1 (555) 010-9999"
