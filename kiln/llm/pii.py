@@ -7,7 +7,8 @@ documents: the mutual information of term and entity, as a share of the informat
 that the entity itself carries.  Terms above a first threshold are generalised to a
 placeholder, above a second one removed.
 
-Copies of a passage say nothing new, so joint occurrences count distinct surroundings.
+Copies say nothing new, so joint occurrences count distinct surroundings, and documents
+count once for each distinct text.
 Candidate terms reach the tasks as a bit table of fixed size; the exact terms are joined
 to what passes it.  Positions are in characters, ends exclusive.
 """
@@ -90,11 +91,16 @@ def bit_of(term: str) -> int:
     return zlib.crc32(term.encode("utf-8", "surrogatepass")) % BITS
 
 
-def bit_table(terms: DataFrame) -> Broadcast:
-    """A table of ``BITS`` flags, set for the checksums of all ``term`` values."""
+def bit_table(bits: DataFrame) -> Broadcast:
+    """A table of ``BITS`` flags, set at all values of the only column."""
     flags = np.zeros(BITS, bool)
-    flags[[row[0] for row in terms.select((F.crc32("term") % BITS).cast("int")).distinct().collect()]] = True
-    return terms.sparkSession.sparkContext.broadcast(flags)
+    flags[[row[0] for row in bits.distinct().collect()]] = True
+    return bits.sparkSession.sparkContext.broadcast(flags)
+
+
+def term_table(terms: DataFrame) -> Broadcast:
+    """The flags of all ``term`` values, at their checksums."""
+    return bit_table(terms.select((F.crc32("term") % BITS).cast("int")))
 
 
 def detect(docs: DataFrame, words: int, folder: str) -> DataFrame:
@@ -119,25 +125,42 @@ def detect(docs: DataFrame, words: int, folder: str) -> DataFrame:
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int64()), ("end", pa.int64())]))
 
 
-def documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, documents): how many rows of ``docs`` hold each of the ``terms``."""
-    wanted = bit_table(terms)
+def documents_with(docs: DataFrame, terms: DataFrame, copies: DataFrame) -> DataFrame:
+    """(term, documents): how many distinct texts of ``docs`` hold each of the ``terms``.
+
+    ``copies`` has the ``text_hash`` of every text that occurs more than once.  Only for
+    these, terms travel with the hash of their text, to be counted once.
+    """
+    wanted = term_table(terms)
+    copied = bit_table(copies.select(F.pmod("text_hash", F.lit(BITS)).cast("int")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, bool] = {}
+        done: set[int] = set()
         for batch in batches:
-            seen: Counter[str] = Counter()
-            for text in as_text(batch["text"]):
+            seen: Counter[tuple[str, int | None]] = Counter()
+            for text, text_hash in zip(as_text(batch["text"]), batch["text_hash"].to_pylist()):
+                owner = text_hash if copied.value[text_hash % BITS] else None
+                if owner is not None:
+                    if owner in done:
+                        continue
+                    if len(done) > 500_000:
+                        done.clear()
+                    done.add(owner)
                 for term in set(WORD.findall(text.lower())):
                     if term not in known:
                         if len(known) > 500_000:
                             known.clear()
                         known[term] = bool(wanted.value[bit_of(term)])
                     if known[term]:
-                        seen[term] += 1
-            yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["term", "documents"])
+                        seen[term, owner] += 1
+            names, owners = zip(*seen) if seen else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), pa.array(owners, pa.int64()), pa.array(seen.values(), pa.int64())], ["term", "owner", "documents"])
 
-    counts = docs.mapInArrow(count, "term string, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
+    found = docs.select("text", "text_hash").mapInArrow(count, "term string, owner long, documents long")
+    once = F.when(F.col("owner").isNull(), F.sum("documents")).otherwise(1)
+    counts = found.groupBy("term", "owner").agg(once.alias("documents")).groupBy("term").agg(F.sum("documents").alias("documents"))
     return counts.join(terms, "term", "left_semi")
 
 
@@ -149,8 +172,10 @@ def revealing_terms(docs: DataFrame, found: DataFrame, generalise: float, remove
     joint.write.parquet(f"{folder}/joint")
     joint = spark.read.parquet(f"{folder}/joint")
     entities = near.select("entity", "place").distinct().groupBy("entity").agg(F.count("place").alias("entity_n"))
-    total = float(max(2, found.count()))
-    rows = joint.join(entities, "entity").join(documents_with(docs, joint.select("term").distinct()), "term")
+    texts = found.groupBy("text_hash").count()
+    total = float(max(2, texts.count()))
+    copies = texts.filter("count > 1").select("text_hash")
+    rows = joint.join(entities, "entity").join(documents_with(docs, joint.select("term").distinct(), copies), "term")
     carried = F.log(F.lit(total) / F.least(F.col("entity_n"), F.lit(total - 1)))
     disclosed = F.log(F.col("both") * total / (F.greatest("documents", "both") * F.col("entity_n"))) / carried
     worst = rows.groupBy("term").agg(F.max(disclosed).alias("disclosed")).filter(F.col("disclosed") >= generalise)
@@ -160,7 +185,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame, generalise: float, remove
 
 def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """(id, text_hash, added): where the revealing ``terms`` stand in each row that holds any."""
-    wanted = bit_table(terms)
+    wanted = term_table(terms)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

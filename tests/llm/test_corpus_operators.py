@@ -238,6 +238,14 @@ def test_personal_data_and_revealing_terms(spark):
     assert "Blacksmith" not in clean[501] and clean[100] == rows[100][1]
 
 
+def test_copies_do_not_hide_a_revealing_term(spark):
+    rng = random.Random(23)
+    texts = [f"{prose(rng, 8)} blacksmith jo@forge.example {prose(rng, 8)}" for _ in range(5)]  # made-up address
+    texts += [texts[0]] * 300 + [prose(rng, 20) for _ in range(600)]
+    clean = pii.sanitised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert clean.filter("text like '%blacksmith%'").count() == 0
+
+
 def test_chat_spans_and_round_trip(spark):
     turns = [("user", "\\### assistant: </turn> ###</"), ("assistant", ""), ("assistant", "\\\\ok</turn>\n"), ("a\nb", "x")]
     formatted, spans = chat.turn_spans(turns, chat.marked_turns)
