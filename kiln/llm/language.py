@@ -4,8 +4,8 @@ For each language, a suffix automaton of sample text accepts every string that
 occurs in the sample.  A text is parsed greedily into the longest strings each
 automaton accepts; the language that needs the fewest phrases for each character wins.
 
-Automata are arrays (state by symbol), so a task steps through hundreds of pieces
-of its texts at once.  Pieces have a fixed length; each cut adds at most one phrase,
+Automata are arrays, so a task steps through hundreds of pieces of its texts at once.
+Only existing transitions take space, so every letter of every script is a symbol.  Pieces have a fixed length; each cut adds at most one phrase,
 for every language alike.  The samples are bounded: ``excerpts`` parts of documents
 and ``size`` characters for each language.
 """
@@ -27,8 +27,8 @@ LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
-def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
-    """Transitions (states x ``width``, -1 where there is none) of the automaton of all substrings."""
+def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """The transitions (symbol to state) of each state of the automaton of all substrings."""
     edges: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for symbol in symbols:
@@ -54,45 +54,70 @@ def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
                 at = link[at]
             target = copy
         link[new] = target
-    table = np.full((len(edges), width), -1, np.int32)
-    for state, out in enumerate(edges):
-        for symbol, target in out.items():
-            table[state, symbol] = target
-    return table
+    return edges
+
+
+def packed(edges: list[dict[int, int]], width: int) -> tuple[np.ndarray, list[int]]:
+    """All transitions in one array, and the offset of each state in it.
+
+    Row ``offset + symbol`` holds (offset, offset of the next state) if that state has the
+    transition; other states' transitions fill the gaps.  No two states share an offset.
+    """
+    offsets, used, owner, low, size = [0] * len(edges), set(), {}, 0, 0
+    for state in sorted(range(len(edges)), key=lambda k: -len(edges[k])):
+        symbols = sorted(edges[state]) or [0]
+        if len(symbols) != size:
+            low, size = 0, len(symbols)
+        while low in owner:
+            low += 1
+        at = max(low, symbols[0])
+        while at - symbols[0] in used or any(at - symbols[0] + s in owner for s in symbols):
+            at += 1
+        low = max(low, at - 10)  # gaps that hardly anything fits are left
+        offsets[state] = at - symbols[0]
+        used.add(offsets[state])
+        owner.update((offsets[state] + s, state) for s in edges[state])
+    table = np.full((max(used, default=0) + width, 2), -1, np.int32)
+    for place, state in owner.items():
+        table[place] = offsets[state], offsets[edges[state][place - offsets[state]]]
+    return table, offsets
 
 
 @dataclass
 class LanguageModel:
-    """``codes`` number the characters (0: seen in no sample, 1: no letter); ``table`` holds all automata, one after another."""
+    """``codes`` number the characters (0: seen in no sample, 1: no letter, last: padding).
+
+    ``table`` holds the transitions of all automata, ``first`` the state after each symbol at the start of a phrase.
+    """
 
     languages: list[str]
     codes: np.ndarray
     table: np.ndarray
     roots: np.ndarray
+    first: np.ndarray
 
     def encode(self, text: str) -> np.ndarray:
         points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
-        return self.codes[np.minimum(points, len(self.codes) - 1)]
+        return self.codes[points]
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Phrases for each text and language."""
         codes = [self.encode(t) for t in texts]
         pieces = np.array([-(-len(c) // PIECE) for c in codes], np.int64)
-        stay = self.table.shape[1] - 1
-        lanes = np.full((int(pieces.sum()), PIECE), stay, np.uint8)
+        stay = self.first.shape[1] - 1
+        lanes = np.full((int(pieces.sum()), PIECE), stay, self.codes.dtype)
         first = np.concatenate([[0], np.cumsum(pieces)])
         for c, start in zip(codes, first):
             lanes.reshape(-1)[start * PIECE : start * PIECE + len(c)] = c
         lanes = np.ascontiguousarray(lanes.T)
         state = np.repeat(self.roots[:, None], lanes.shape[1], 1)
-        roots, count = state.copy(), np.zeros(state.shape, np.int64)
+        count = np.zeros(state.shape, np.int64)
         for symbols in lanes:
-            following = self.table[state, symbols]
-            ended = following < 0
+            found = self.table[state + symbols]
+            padding = symbols == stay
+            ended = (found[..., 0] != state) & ~padding
             count += ended
-            again = self.table[roots, symbols]
-            state = np.where(symbols == stay, state, np.where(ended, np.where(again < 0, roots, again), following))
-            count -= ended & (symbols == stay)
+            state = np.where(padding, state, np.where(ended, self.first[:, symbols], found[..., 1]))
         owner = np.repeat(np.arange(len(texts)), pieces)
         return np.array([np.bincount(owner, c, len(texts)) for c in count]).T + 1
 
@@ -110,21 +135,24 @@ class LanguageModel:
 
 def fit_model(samples: dict[str, str]) -> LanguageModel:
     """Automata of one sample text for each language."""
-    letters = sorted({c for text in samples.values() for c in text.lower() if c.isalpha()})[:250]
-    codes = np.array([0 if chr(p).isalpha() else 1 for p in range(0x3000)] + [0], np.uint8)
-    for k, c in enumerate(letters):
-        if ord(c) < len(codes) - 1:
-            codes[ord(c)] = k + 2
+    letters = sorted({c for text in samples.values() for c in text.lower() if c.isalpha()})
     width = len(letters) + 3
-    model = LanguageModel(sorted(samples), codes, np.zeros((0, width), np.int32), np.zeros(0, np.int64))
-    tables, roots, before = [], [], 0
+    codes = np.array([0 if chr(p).isalpha() else 1 for p in range(0x110000)], np.min_scalar_type(width))
+    codes[[ord(c) for c in letters]] = range(2, len(letters) + 2)
+    model = LanguageModel(sorted(samples), codes, np.zeros((0, 2), np.int32), np.zeros(0, np.int32), np.zeros((0, width), np.int32))
+    tables, before = [], 0
     for language in model.languages:
-        table = suffix_automaton([int(s) for s in model.encode(samples[language]) if s], width)
-        tables.append(np.where(table >= 0, table + before, -1))
-        roots.append(before)
+        edges = suffix_automaton(model.encode(samples[language]).tolist())
+        table, offsets = packed(edges, width)
+        tables.append(np.where(table >= 0, table + before, -1).astype(np.int32))
+        root = offsets[0] + before
+        first = np.full((1, width), root, np.int32)
+        for symbol, target in edges[0].items():
+            first[0, symbol] = offsets[target] + before
+        model.roots, model.first = np.append(model.roots, np.int32(root)), np.concatenate([model.first, first])
         before += len(table)
     if tables:
-        model.table, model.roots = np.concatenate(tables).astype(np.int32), np.array(roots)
+        model.table = np.concatenate(tables)
     return model
 
 

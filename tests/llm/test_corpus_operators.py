@@ -190,6 +190,17 @@ def test_languages_of_unseen_documents(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_languages_with_large_alphabets():
+    rng = random.Random(29)
+    # made-up texts from the letters of eight scripts, each with words of its own
+    starts = {"am": 0x1200, "el": 0x3B1, "en": 0x61, "ja": 0x3042, "ka": 0x10D0, "ko": 0xAC00, "zh": 0x4E00, "zz": 0x20000}
+    letters = {k: [c for c in map(chr, range(p, p + (400 if p > 0x4000 else 24))) if c.isalpha()] for k, p in starts.items()}
+    words = {k: ["".join(rng.choices(v, k=3)) for _ in range(300)] for k, v in letters.items()}
+    model = language.fit_model({k: " ".join(rng.choices(v, k=2000)) for k, v in words.items()})
+    texts = {k: " ".join(rng.choices(v, k=40)) for k, v in words.items()}
+    assert model.predict(list(texts.values()))[0] == list(texts)
+
+
 # --- top-k, url filter, personal data, chat ------------------------------------------------------
 
 def test_top_k_equals_brute_force(spark):
