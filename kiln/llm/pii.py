@@ -255,5 +255,7 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
         names = F.array(*map(F.lit, KINDS))
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, (s["kind"] + 1).cast("int")), s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:4])]
-    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed("spans"), 256).alias("base_sha256"), listed("all_spans").alias("spans"))
+    def count(kind: int):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    return found.select(F.col("id").alias("doc_id"), *map(count, range(4)), F.sha2(listed("spans"), 256).alias("base_sha256"), listed("all_spans").alias("spans"))
