@@ -8,6 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: A to Z become a to z; every other byte of UTF-8 text stays.
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -51,3 +52,9 @@ class Memo(dict):
             self.clear()
         value = self[key] = self.fn(key)
         return value
+
+
+def free_name(*tables: DataFrame) -> str:
+    """A column name that none of the ``tables`` has."""
+    taken = {c.lower() for table in tables for c in table.columns}
+    return next(name for k in range(len(taken) + 1) if (name := f"_own{k}") not in taken)
