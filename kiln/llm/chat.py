@@ -15,7 +15,6 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -30,7 +29,6 @@ PROBES = ("\ue000", "\ue001")
 SPANS = "array<struct<role: string, start: long, end: long, text_start: long, text_end: long>>"
 
 
-@lru_cache(4096)
 def escape(text: str) -> str:
     """``text`` without the control strings ``##`` and ``</``: a backslash parts them, and precedes each backslash."""
     return re.sub(r"\\|(?<=#)#|(?<=<)/", lambda m: "\\" + m[0], text)
@@ -76,7 +74,7 @@ def format_conversations(turns: DataFrame, template: Callable[[Turns], str] = ma
     """(conv_id, formatted, spans, rewrites_history) of each conversation.
 
     Turns are ordered by ``turn``, then role and text; null roles and texts are empty.
-    Rows without a ``conv_id`` are one conversation.
+    Each row without a ``conv_id`` is a conversation of its own.
     """
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +86,8 @@ def format_conversations(turns: DataFrame, template: Callable[[Turns], str] = ma
 
     span_type = pa.list_(pa.struct([("role", pa.string()), *[(n, pa.int64()) for n in ("start", "end", "text_start", "text_end")]]))
     row = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    grouped = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(row)).alias("turns"))
+    known, alone = turns.filter("conv_id is not null"), turns.filter("conv_id is null")
+    grouped = known.groupBy("conv_id").agg(F.array_sort(F.collect_list(row)).alias("turns")).union(alone.select("conv_id", F.array(row)))
     return grouped.mapInArrow(render, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, formatted string, spans {SPANS}, rewrites_history boolean")
 
 

@@ -5,8 +5,8 @@ window of its own length) that is broadcast to the tasks.  Each task turns its
 documents into word numbers, looks all windows up by a rolling hash, verifies the
 hits word by word and marks every word inside a verified window.  The documents
 are never shuffled.  The set is sent in blocks of at most ``block_windows``
-windows; a larger benchmark takes more passes inside the same tasks, so the
-memory of a task is bounded whatever the benchmark's size.
+windows.  A larger benchmark takes more passes, each over the written result of the
+one before, so a task holds one block whatever the benchmark's size.
 
 Words are runs of ASCII letters, digits and all characters beyond ASCII, with
 A to Z lower-cased.  A null text has no words and is never hit.
@@ -26,8 +26,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.rows import LOWER, as_bytes, slices
-from kiln.runtime import read_table
+from kiln.llm.rows import LOWER, as_bytes, set_aside, slices
+from kiln.runtime import cut_lineage, read_table
 
 SPACED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWER)
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
@@ -113,7 +113,9 @@ def mark_contamination(
         "hit_spans": F.expr("cast(array() as array<struct<start: long, end: long>>)"),
         "hit_items": F.expr("cast(array() as array<string>)"),
     })
-    for block in item_blocks(benchmark, item_id, item_text, block_windows):
+    for k, block in enumerate(item_blocks(benchmark, item_id, item_text, block_windows)):
+        if k:
+            out = cut_lineage(out)
         scan = partial(scan_batches, block=context.broadcast((block, window)), text_col=text_col)
         out = out.mapInArrow(scan, out.schema)
     return out if keep is None else out.select(*keep, "n_words", "hit_spans", "hit_items")
@@ -154,10 +156,11 @@ def merged(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, spans_only: bool = False, **options) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window, or, with ``spans_only``, without the words inside windows."""
-    marked = mark_contamination(docs, benchmark, **options)
-    if not spans_only:
-        return marked.filter(F.size("hit_spans") == 0).select(docs.columns)
     text_col = options.get("text_col", "text")
+    rows, back = set_aside(docs, text_col)
+    marked = mark_contamination(rows, benchmark, **options)
+    if not spans_only:
+        return marked.filter(F.size("hit_spans") == 0).select(*back)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -166,7 +169,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, spans_only: bool
                 [pa.array(texts, f.type) if f.name == text_col else batch[f.name] for f in batch.schema], schema=batch.schema
             )
 
-    return marked.mapInArrow(cut, marked.schema).select(docs.columns)
+    return marked.mapInArrow(cut, marked.schema).select(*back)
 
 
 def cut_words(text: str, spans: list[dict[str, int]]) -> str:

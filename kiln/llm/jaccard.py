@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.rows import LOWER, as_bytes, slices
-from kiln.runtime import read_table, run_folder
+from kiln.runtime import cut_lineage, read_table, run_folder
 
 #: Coordinates of a coarse point; fine points have one for every two to four shingles.
 COARSE = 16
@@ -131,7 +131,7 @@ def fine_bound(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def profiles(docs: DataFrame, size: int, folder: str) -> tuple[DataFrame, np.ndarray]:
-    """(id, n, node, coarse, point) of every document, and the rarity level of each counter (0 for usual frequencies, then by powers of two)."""
+    """(id, key, n, node, coarse, point) of every document, and the rarity level of each counter (0 for usual frequencies, then by powers of two)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, held, waiting = np.zeros(COUNTERS, np.int64), [], 0
@@ -148,15 +148,15 @@ def profiles(docs: DataFrame, size: int, folder: str) -> tuple[DataFrame, np.nda
                 counts += counted(held)
                 held, waiting = [], 0
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.array(coarse, pa.list_(pa.int64())),
+                [batch["id"], batch["key"], pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.array(coarse, pa.list_(pa.int64())),
                  pa.array(points, pa.binary()), pa.nulls(len(n), pa.binary())], names)
         counts += counted(held)
         nothing = pa.nulls(1, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [nothing, pa.array([-1], pa.int64()), nothing, pa.nulls(1, pa.list_(pa.int64())), pa.nulls(1, pa.binary()), pa.array([packed(counts)])], names)
+            [nothing, nothing, pa.array([-1], pa.int64()), nothing, pa.nulls(1, pa.list_(pa.int64())), pa.nulls(1, pa.binary()), pa.array([packed(counts)])], names)
 
-    names = ["id", "n", "node", "coarse", "point", "counts"]
-    docs.mapInArrow(read, "id long, n long, node long, coarse array<long>, point binary, counts binary").write.parquet(f"{folder}/profiles")
+    names = ["id", "key", "n", "node", "coarse", "point", "counts"]
+    docs.mapInArrow(read, "id long, key long, n long, node long, coarse array<long>, point binary, counts binary").write.parquet(f"{folder}/profiles")
     both = docs.sparkSession.read.parquet(f"{folder}/profiles")
     tables = both.filter("n < 0").select("counts")
     for parts in (64, 4):
@@ -237,8 +237,8 @@ def full_sets(docs: DataFrame, profile: DataFrame, nodes: DataFrame, size: int)
                 [pa.array([node_of(f) for f in found], pa.int64()), pa.array([f.astype(np.int64) for f in found], pa.list_(pa.int64()))],
                 ["node", "shingles"])
 
-    chosen = profile.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")).select("id")
-    return docs.join(chosen, "id", "left_semi").mapInArrow(read, "node long, shingles array<long>")
+    chosen = profile.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key")).select("key")
+    return docs.join(chosen, "key", "left_semi").dropDuplicates(["key"]).mapInArrow(read, "node long, shingles array<long>")
 
 
 def may_link(n: Column, other_n: Column, overlap: Column, percent: int) -> Column:
@@ -315,22 +315,20 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         before, step = now, step + 1
 
 
-def near_duplicates(
-    docs: DataFrame, shingle: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """(id, n_shingles, component_id) of every row of ``docs``.
+def row_key(id_col: str, text_col: str) -> Column:
+    """A key of its own for each distinct id and text."""
+    return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col).cast("string"), F.col(id_col).isNull())
 
-    ``component_id`` is the smallest id that can be reached by links.  Texts that
-    are null or have no words are linked with nothing.  Rows with equal ids and
-    texts are copies of each other.  Rows without an id are matched with equal sets only.
-    """
+
+def linked_nodes(docs: DataFrame, shingle: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """(id, key, n, node) of every row of ``docs``; similar documents have the same ``node``, those without words none."""
     spark = docs.sparkSession
     folder = run_folder(spark, "near_duplicates")
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), row_key(id_col, text_col).alias("key"), F.col(text_col).cast("string").alias("text"))
     profile, level = profiles(docs, shingle, folder)
     buckets = bucket_members(docs, shingle, percent, level, folder)
 
-    points = profile.filter("n > 0").dropDuplicates(["node"]).drop("id")
+    points = profile.filter("n > 0").dropDuplicates(["node"]).drop("id", "key")
     above = [F.when(F.element_at("coarse", g + 1) * COARSE > F.col("n"), 2**g).otherwise(0) for g in range(3)]
     band = F.floor(F.log("n") / float(np.log(100 / percent)))
     places = points.select("node", "n", "coarse").withColumn("cell", band * 8 + sum(above))
@@ -354,16 +352,41 @@ def near_duplicates(
         starts, step = starts * 16, step + 1
 
     if roots is not None:
-        profile = profile.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node")).drop("root")
-    first = profile.groupBy("node").agg(F.min("id").alias("component_id"))
-    return profile.join(first, "node", "left").select(
+        profile = profile.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
+    return profile.select("id", "key", "n", "node")
+
+
+def near_duplicates(
+    docs: DataFrame, shingle: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """(id, n_shingles, component_id) of every row of ``docs``.
+
+    ``component_id`` is the smallest id that can be reached by links, null if no document
+    of the group has one.  Texts that are null or have no words are linked with nothing.
+    Rows with equal ids and different texts are different documents.
+    """
+    nodes = linked_nodes(docs, shingle, percent, id_col, text_col)
+    first = nodes.groupBy("node").agg(F.min("id").alias("component_id"))
+    return nodes.join(first, "node", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
-def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest ``doc_id``."""
-    others = near_duplicates(docs, **options).filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+def keep_one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id.
+
+    Rows without an id come after those with one.  Of rows with equal ids and texts, any one
+    stays.  Texts without words are no duplicates; all their rows stay.
+    """
+    nodes = cut_lineage(linked_nodes(docs, shingle, percent, id_col, text_col).filter("node is not null"))
+    order = F.struct(F.col("id").isNull(), "id", "key")
+    first = nodes.groupBy("node").agg(F.min(order).alias("first"))
+    others = nodes.join(first, "node").filter(F.col("key") != F.col("first.key")).select("key").distinct()
+    rows = docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("key")).join(others, "key", "left_anti")
+    repeated = cut_lineage(nodes.groupBy("key").count().filter("count > 1").select("key"))
+    if not repeated.isEmpty():
+        alone = rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+        rows = rows.join(repeated, "key", "left_anti").unionByName(alone)
+    return rows.select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

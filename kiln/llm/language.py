@@ -8,11 +8,13 @@ Automata are arrays, so a task steps through hundreds of pieces of its texts at
 Only existing transitions take space, so every letter of every script is a symbol.  Pieces have a fixed length; each cut adds at most one phrase,
 for every language alike.  The samples are bounded: ``excerpts`` parts of documents
 and ``size`` characters for each language.
+
+Texts that are null, empty or without a letter get ``und`` and the score 0.  If languages
+tie, the first by name wins.  Without samples every text is ``und``.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +25,6 @@ from pyspark.sql import functions as F
 from kiln.runtime import read_table
 
 PIECE = 512
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -129,7 +130,7 @@ class LanguageModel:
         best = counts.argmin(1)
         ordered = np.sort(counts, 1)
         lead = 1 - ordered[:, 0] / ordered[:, 1] if counts.shape[1] > 1 else np.ones(len(texts))
-        known = [bool(LETTER.search(t)) for t in texts]
+        known = [any(map(str.isalpha, t)) for t in texts]
         return [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)], [float(x) if k else 0.0 for x, k in zip(lead, known)]
 
 
@@ -157,19 +158,37 @@ def fit_model(samples: dict[str, str]) -> LanguageModel:
 
 
 def held_out(doc_id: Column) -> Column:
-    """Whether a document is kept for measuring: one in four, by a checksum of its id."""
-    return F.crc32(doc_id.cast("string")) % 4 == 2
+    """Whether a document is kept for measuring: one in four, by a checksum of its id.  One without an id is not."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
 def fit_on_documents(docs: DataFrame, excerpts: int = 60, size: int = 15_000) -> LanguageModel:
-    """Fit on up to ``excerpts`` documents of each ``lang`` that are not held out."""
-    usable = docs.filter(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    """Fit on up to ``excerpts`` documents of each ``lang`` that are not held out.
+
+    They share the ``size`` characters of a language's sample; what short texts leave over goes to the longer ones.
+    Excerpts are cut from the middle of a text.
+    """
+    usable = docs.filter(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & (F.char_length("text") > 0))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
     chosen = usable.select("lang", "doc_id").withColumn("place", place).filter(F.col("place") <= excerpts).select("doc_id")
-    samples: dict[str, str] = {}
-    for row in usable.select("doc_id", "lang", "text").join(chosen, "doc_id", "left_semi").orderBy("doc_id").toLocalIterator():
-        samples[row.lang] = (samples.get(row.lang, "") + " " + row.text[: size // excerpts])[:size]
-    return fit_model(samples)
+    middle = F.greatest(F.lit(1), F.floor((F.char_length("text") - size) / 2) + 1).cast("int")
+    cut = F.substring(F.col("text"), middle, F.lit(size)).alias("text")
+    texts: dict[str, list[str]] = {}
+    for row in usable.join(chosen, "doc_id", "left_semi").select("lang", cut).orderBy("lang", "text").toLocalIterator():
+        texts.setdefault(row.lang, []).append(row.text)
+    return fit_model({lang: shared_out(found, size) for lang, found in texts.items()})
+
+
+def shared_out(texts: list[str], size: int) -> str:
+    """Excerpts of all ``texts``, about ``size`` characters together."""
+    out: list[str] = []
+    left = size
+    for k, text in enumerate(sorted(texts, key=lambda t: (len(t), t))):
+        share = left // (len(texts) - k)
+        start = max(0, (len(text) - share) // 2)
+        out.append(text[start : start + share])
+        left -= len(out[-1])
+    return " ".join(out)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.hashing import seeded_uniform
+from kiln.llm.rows import set_aside
 from kiln.runtime import cut_lineage, read_table
 
 #: Ranges per factor e of the ranking value; a range holds at most 1/(4 * RANGES) of a source.
@@ -102,7 +103,6 @@ def mixing_plan(
     return cut_lineage(cuts.fillna({"cut_range": ALL_RANGES}))
 
 
-
 def with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """``docs`` with their source's row of ``plan`` as the column ``plan``."""
     rows = plan.select(F.col("source").alias("plan_source"), F.struct("*").alias("plan"))
@@ -128,9 +128,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int =
     A null text has no words; of a source without any words nothing is taken.
     Rows with the same id are taken alike.
     """
-    chosen = with_plan(docs, mixing_plan(sized(docs), weights, max_copies, seed))
+    plan = mixing_plan(sized(docs), weights, max_copies, seed)
+    rows, back = set_aside(docs, "doc_id", "source")
     copies = F.array_repeat(F.lit(0), copies_taken(seed, max_copies).cast("int"))
-    return chosen.select(*docs.columns, F.explode(copies).alias("_copy")).drop("_copy")
+    return with_plan(rows, plan).withColumn("plan", F.explode(copies)).select(*back)
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.rows import as_text, slices
+from kiln.llm.rows import as_text, set_aside, slices
 from kiln.runtime import read_table, run_folder
 
 KINDS = ("email", "ip", "card", "phone", "generalised", "removed")
@@ -37,7 +39,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-WORD = re.compile(r"[^\W\d_]{3,64}")
+WORD = re.compile(r"[^\W\d_]{3,}")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -76,11 +78,12 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def near_terms(text: str, spans: list[tuple[int, int, int]], words: int, reach: int = 400) -> Iterator[tuple[int, str, int]]:
+def near_terms(text: str, spans: list[tuple[int, int, int]], words: int) -> Iterator[tuple[int, str, int]]:
     """(entity, term, surroundings) for the words on both sides of each span; entity and surroundings are checksums."""
+    places = [m.span() for m in WORD.finditer(text)] if spans else []
     for start, kind, end in spans:
-        before = WORD.findall(text, max(0, start - reach), start)[-words:]
-        around = [w.lower() for w in before + WORD.findall(text, end, end + reach)[:words]]
+        before, after = bisect_right(places, start, key=itemgetter(1)), bisect_left(places, end, key=itemgetter(0))
+        around = [text[a:b].lower() for a, b in places[max(0, before - words) : before] + places[after : after + words]]
         entity = zlib.crc32(text[start:end].encode(), kind)
         place = zlib.crc32(" ".join(around).encode("utf-8", "surrogatepass"))
         for term in set(around):
@@ -243,8 +246,8 @@ def sanitised(docs: DataFrame, **options) -> DataFrame:
     def clean(texts, spans):
         return texts.combine(spans, lambda t, s: None if t is None else sanitise(t, [(x["start"], x["kind"], x["end"]) for x in s]))
 
-    rows = docs.join(found, same, "left")
-    return rows.withColumn("text", F.pandas_udf(clean, "string")("text", "all_spans")).select(docs.columns)
+    rows, back = set_aside(docs, "doc_id", "text")
+    return rows.join(found, same, "left").withColumn("text", F.pandas_udf(clean, "string")("text", "all_spans")).select(*back)
 
 
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:

@@ -163,6 +163,11 @@ class PieceEncoder:
         return out
 
 
+def storage(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``folder`` and the path in it.  Spark's ``s3a`` and ``s3n`` are ``s3`` here."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 _ENCODERS: dict[str, PieceEncoder] = {}
 
 
@@ -188,7 +193,7 @@ def write_token_records(
         width = encode.dtype.itemsize
         end = np.array([end_id], encode.dtype).tobytes()
         part = TaskContext.get().partitionId()
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = storage(folder)
         name, out, offsets, at, ids = f"part-{part:06d}-{uuid.uuid4().hex}", None, [], 0, 0
         for batch in slices_of_bytes(batches, 1):
             if out is None:
@@ -206,7 +211,7 @@ def write_token_records(
                 index.write(np.array(offsets, "<u8").tobytes())
             yield pa.RecordBatch.from_pydict({"part": [part], "file": [name], "records": [len(offsets)], "ids": [ids], "width": [width]})
 
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = storage(folder)
     store.create_dir(root, recursive=True)
     ordered = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     ordered = ordered.repartitionByRange("id").sortWithinPartitions("id", "text")
@@ -217,7 +222,7 @@ def write_token_records(
 
 def read_records(folder: str, file: str, width: int, order: Iterable[int] | None = None) -> Iterator[tuple[int | None, np.ndarray]]:
     """(document id, token ids) of one data file, in file order or at the record numbers in ``order``."""
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = storage(folder)
     with store.open_input_file(f"{root}/{file}.index") as f:
         offsets = np.frombuffer(f.read(), "<u8")
     with store.open_input_file(f"{root}/{file}.records") as f:

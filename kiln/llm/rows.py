@@ -8,7 +8,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: A to Z become a to z; every other byte of UTF-8 text stays.
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -58,3 +59,14 @@ def free_name(*tables: DataFrame) -> str:
     """A column name that none of the ``tables`` has."""
     taken = {c.lower() for table in tables for c in table.columns}
     return next(name for k in range(len(taken) + 1) if (name := f"_own{k}") not in taken)
+
+
+def set_aside(table: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """The ``used`` columns of ``table`` with all others in one struct, and the columns that bring the table back.
+
+    Operators can so add columns of any name beside those of the caller.
+    """
+    name = free_name(table)
+    others = [F.col(f"`{c}`") for c in table.columns if c not in used]
+    back = [F.col(f"`{c}`" if c in used else f"{name}.`{c}`").alias(c) for c in table.columns]
+    return table.select(*(F.col(f"`{c}`") for c in dict.fromkeys(used)), F.struct(*others, F.lit(True).alias(name)).alias(name)), back

@@ -3,8 +3,10 @@
 Rules decide the urls they fit.  They also label the pages from which the
 filter learns to judge the rest:
 
-1. The paths of all hosts form one tree.  A segment with enough pages under its
-   own branch stays; the others of the branch are variable and become ``*``.
+1. The paths of each host form a tree.  A segment that leads to enough different
+   pages of its host stays.  Others are variable and become ``*``, unless other hosts
+   have a section of that name at the same level.  An id leads to its own page only,
+   however often that is in the table, so ids become wildcards at any size.
 2. A page is judged by the branches on its way down the tree.  Each branch is seen
    on all hosts first and then on the page's own, so a host with few pages in a
    section is judged by what other hosts show about that section.
@@ -12,8 +14,7 @@ filter learns to judge the rest:
    ignored where it does not differ from it statistically.  Pages with an
    estimate of one half or more are blocked.
 
-Everything is counted over all pages.  Only segments and templates that survive
-the counts are joined back to the paths.
+Everything is counted over all pages, and all levels of all paths at once.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.llm.rows import set_aside
 from kiln.runtime import cut_lineage, read_table
 
 #: (verdict, host, beginning of the path)
@@ -52,22 +54,25 @@ def longest_rule(rules: Sequence[tuple[str, str, str]]) -> Column:
     return found
 
 
-def with_templates(paths: DataFrame, depth: int = 6, least: int = 5) -> DataFrame:
-    """Add ``template``: the path with variable segments as ``*`` and everything below ``depth`` as one ``*``.
+def with_templates(paths: DataFrame, least: int = 5) -> DataFrame:
+    """Add ``template``: the path with variable segments as ``*``, several in a row as one.
 
-    A segment stays if at least ``least`` of the ``pages`` have it below the same template.
+    A segment stays if at least ``least`` different ways lead on from it on its host (the next
+    segment and the last one), or if it stays at the same level of another host.
     """
-    parts = F.slice(F.split("path", "/"), 2, depth + 1)
-    parts = F.when(F.size(parts) > depth, F.concat(F.slice(parts, 1, depth), F.array(F.lit("*")))).otherwise(parts)
-    paths = cut_lineage(paths.withColumns({"parts": parts, "template": F.lit("")}))
-    for level in range(paths.agg(F.max(F.size("parts"))).first()[0] or 0):
-        paths = paths.withColumn("segment", F.get("parts", F.lit(level)))
-        fixed = paths.filter("segment is not null").groupBy("template", "segment").agg(F.sum("pages").alias("n"))
-        fixed = fixed.filter(F.col("n") >= least).select("template", "segment", F.col("segment").alias("kept"))
-        longer = F.concat("template", F.lit("/"), F.coalesce("kept", F.lit("*")))
-        paths = paths.join(fixed, ["template", "segment"], "left")
-        paths = cut_lineage(paths.withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(longer)).drop("segment", "kept"))
-    return paths.drop("parts")
+    parts = F.slice(F.split("path", "/"), 2, 2**31 - 1)
+    paths = cut_lineage(paths.withColumn("parts", parts))
+    size = F.size("parts")
+    ways = F.transform("parts", lambda part, k: F.struct(
+        part.alias("segment"), F.when(k + 1 < size, F.xxhash64(F.get("parts", k + 1), F.get("parts", size - 1))).alias("way")))
+    steps = paths.select("host", "path", F.posexplode(ways).alias("level", "step")).select("host", "path", "level", "step.*")
+    on = steps.filter("way is not null").select("host", "level", "segment", "way").distinct()
+    sections = on.groupBy("host", "level", "segment").agg(F.count("way").alias("n")).filter(F.col("n") >= least)
+    sections = cut_lineage(sections.select("level", "segment", F.col("segment").alias("kept")).distinct())
+    named = steps.join(sections, ["level", "segment"], "left").groupBy("host", "path").agg(
+        F.sort_array(F.collect_list(F.struct("level", F.coalesce("kept", F.lit("*")).alias("name")))).alias("names"))
+    template = F.regexp_replace(F.concat_ws("/", F.lit(""), "names.name"), r"(/\*)+(?=/|$)", "/*")
+    return paths.drop("parts").join(named, ["host", "path"], "left").withColumn("template", F.coalesce(template, F.lit(""))).drop("names")
 
 
 def judge_templates(paths: DataFrame, weight: float = 5.0, z: float = 1.96) -> DataFrame:
@@ -93,19 +98,21 @@ def judge_templates(paths: DataFrame, weight: float = 5.0, z: float = 1.96) -> D
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, url_col: str = "url") -> DataFrame:
-    """Add host, path, rule and verdict (allow or block) to every page; columns of these names are replaced.
+    """Add host, path, rule and verdict (allow or block) to every page; columns of these names are replaced, all others stay.
 
     A null url, or one without ``://``, has an empty host and path and is judged like any other template.
     """
     host, path = host_and_path(F.col(url_col))
-    pages = pages.withColumns({"host": host, "path": path}).withColumn("found", longest_rule(rules))
+    new = ("host", "path", "rule", "verdict")
+    rows, back = set_aside(pages.drop(*(c for c in new if c != url_col)), url_col)
+    rows = rows.withColumns({"host": host, "path": path}).withColumn("found", longest_rule(rules))
     blocked = F.count(F.when(F.col("found.verdict") == "block", 1))
-    paths = pages.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"), F.count("found.verdict").alias("labelled"), blocked.alias("blocked"))
+    paths = rows.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"), F.count("found.verdict").alias("labelled"), blocked.alias("blocked"))
     paths = with_templates(paths)
     shares = paths.select("host", "path", "template").join(judge_templates(paths), ["host", "template"]).select("host", "path", "blocked_share")
     learned = F.when(F.col("blocked_share") >= 0.5, "block").otherwise("allow")
-    out = pages.join(shares, ["host", "path"], "left")
-    return out.withColumns({"rule": F.col("found.rule"), "verdict": F.coalesce("found.verdict", learned)}).drop("found", "blocked_share")
+    verdict = F.coalesce("found.verdict", learned).alias("verdict")
+    return rows.join(shares, ["host", "path"], "left").select(*back, "host", "path", F.col("found.rule").alias("rule"), verdict)
 
 
 def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:

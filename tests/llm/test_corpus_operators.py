@@ -5,6 +5,7 @@ All texts, names, numbers and chat turns here are made up.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -75,6 +76,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert kept == {c for _, _, c in got}
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(31)
+    a, b, c = prose(rng, 60), prose(rng, 60), prose(rng, 60)
+    # two different texts with the id 7, one of them a copy of 3; repeated rows; groups without any id
+    rows = [(3, a), (7, a), (7, b), (8, b + " end"), (9, c), (9, c), (None, a), (None, "x " + c), (None, "only here"), (None, "only here"), (5, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((tuple(r) for r in jaccard.keep_one_of_each(docs).collect()), key=str)
+    assert kept == sorted([(3, a), (7, b), (9, c), (None, "only here"), (5, None), (5, None)], key=str)
+    groups = {(r.doc_id, r.component_id) for r in jaccard.near_duplicates(docs).collect()}
+    assert (None, 9) in groups and (None, 3) in groups and (8, 7) in groups
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = jaccard.near_duplicates(odd_documents(spark)).collect()
     assert sorted((r.doc_id or 0, r.n_shingles) for r in rows) == [(0, 1), (1, 0), (2, 0), (3, 1), (3, 1), (4, 1)]
@@ -121,6 +134,21 @@ def test_excess_goes_to_other_sources_by_weight(spark):
     assert got == {"a": pytest.approx(800.0), "b": 30, "c": 60, None: 210}
 
 
+def test_columns_of_the_caller_stay(spark):
+    names = ["doc_id", "text", "source", "plan", "plan_source", "hit_items", "all_spans", "found", "_toxicity", "key"]
+    rows = [(k, prose(random.Random(k), 30), "a", *(f"{n}{k}" for n in names[3:])) for k in range(20)]
+    docs = spark.createDataFrame(rows, names)
+    benchmark = spark.createDataFrame([("b", "never seen")], "item_id string, text string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    for out in (decontaminate.remove_contaminated(docs, benchmark), pii.sanitised(docs), toxicity.drop_toxic(docs, labels), jaccard.keep_one_of_each(docs)):
+        assert out.columns == names and sorted(map(tuple, out.collect())) == rows
+    mixed = mixing.mix(docs)
+    assert mixed.columns == names and set(map(tuple, mixed.collect())) <= set(rows)
+    pages = docs.withColumnRenamed("text", "url")
+    judged = url_filter.filter_urls(pages)
+    assert sorted(tuple(r) for r in judged.select(*pages.columns).collect()) == rows
+
+
 def test_mix_of_odd_rows(spark):
     assert mixing.mix(odd_documents(spark)).columns == odd_documents(spark).columns
     assert mixing.mix(odd_documents(spark).limit(0)).count() == 0
@@ -183,7 +211,7 @@ def test_languages_of_unseen_documents(spark):
     for k in range(300):
         lang = rng.choice(sorted(sounds))
         rows.append((k, prose(rng, 30, sounds[lang]), lang, None, None))
-    docs = documents(spark, rows).union(odd_documents(spark).filter("doc_id < 3")).union(documents(spark, [(900, "12 !", "aa", "a", "x")]))
+    docs = documents(spark, rows).union(odd_documents(spark).filter("doc_id < 3")).union(documents(spark, [(900, "12 ½ ²!", "aa", "a", "x")]))
     found = language.predict_language(docs, language.fit_on_documents(docs)).select("doc_id", "lang", "language.*").collect()
     assert all(r.lang_pred == r.lang for r in found if r.doc_id > 2 and r.doc_id < 900)
     assert [r.lang_pred for r in found if r.doc_id == 900] == ["und"]
@@ -236,6 +264,44 @@ def test_sections_with_few_pages_on_a_host_are_judged_by_other_hosts(spark):
         ("small.net", "casino", "block"), ("small.net", "news", "allow"), ("big.net", "casino", "block")}
 
 
+def test_ids_are_wildcards_however_many_hosts_and_rows_have_them(spark):
+    urls = [f"http://shop{h}.com/item/{k}" for h in range(100) for k in range(10)] * 3
+    urls += [f"http://deep.net/a/b/c/d/e/f/g/news/{k}/comments" for k in range(9)] + ["http://x.org" + "/y" * 3000, "http://empty.org", "http://slash.org/"]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    host, path = url_filter.host_and_path(F.col("url"))
+    paths = pages.select(host.alias("host"), path.alias("path")).distinct()
+    found = {(r.host[:4], r.template[:60]) for r in url_filter.with_templates(paths).collect()}
+    assert found == {("shop", "/item/*"), ("deep", "/*/news/*"), ("x.or", "/*"), ("empt", ""), ("slas", "/*")}
+
+
+def luhn(digits):
+    return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def brute_personal_data(text):
+    """(kind, start, end) by the patterns alone."""
+    kinds = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+    for kind, pattern in kinds.items():
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            if {"email": True, "ip": all(int(x) < 256 for x in m[0].split(".")) if kind == "ip" else True,
+                    "card": 14 <= len(digits) <= 19 and luhn(digits), "phone": 10 <= len(digits) <= 15}[kind]:
+                yield m.start(), list(kinds).index(kind), kind, m.end()
+
+
+def test_personal_data_query_equals_patterns(spark, root_dir):
+    tables = f"{root_dir}/odd"
+    want = []
+    for r in spark.read.parquet(f"{tables}/documents.parquet").collect():
+        spans = sorted(brute_personal_data(r.text or ""))
+        counts = [sum(k == n for _, k, _, _ in spans) for n in range(4)]
+        joined = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
+        want.append((r.doc_id, *counts, hashlib.sha256(joined.encode()).hexdigest()))
+    got = [tuple(r)[:6] for r in pii.document_personal_data(spark, tables).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str) and any(w[1] != w[3] for w in want)
+
+
 def test_personal_data_and_revealing_terms(spark):
     card = "4539 1488 0343 6467"  # made up, with a right check digit
     text = f"a@b.co_x@d.ef 1.2.3.4.5 300.1.1.1 x {card} +1 (555) 010-9999"
@@ -266,3 +332,4 @@ def test_chat_spans_and_round_trip(spark):
     rows = spark.createDataFrame([(1, 1, "assistant", "b"), (1, 0, None, None), (None, None, "user", "c")], "conv_id long, turn int, role string, text string")
     found = {r.conv_id: r for r in chat.conversation_digests(rows).collect()}
     assert (found[1].n_turns, found[1].loss_chars, found[None].n_turns) == (2, 1, 1)
+    assert chat.conversation_digests(rows.filter("conv_id is null").union(rows.filter("conv_id is null"))).count() == 2
