@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm.rows import free_name
-from kiln.runtime import read_table, run_folder
+from kiln.runtime import cut_lineage, read_table, run_folder
 
 BLANK = " \t\n\x0b\x0c\r"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -58,14 +58,14 @@ def line_bitmaps(
     lines = spark.read.parquet(f"{folder}/lines")
 
     # a line of many documents has at least as many places
-    frequent = lines.groupBy("hash").agg(F.count("position").alias("n")).filter(F.col("n") >= least).select("hash")
+    frequent = cut_lineage(lines.groupBy("hash").agg(F.count("position").alias("n")).filter(F.col("n") >= least).select("hash"))
     order = ["hash", "id", "text_hash"]
     lines.join(frequent, "hash", "left_semi").repartitionByRange(*order).sortWithinPartitions(*order, "position").write.parquet(f"{folder}/ordered")
     ordered = spark.read.parquet(f"{folder}/ordered")
     place = F.struct("id", "text_hash", "position")
     firsts = ordered.groupBy(*order).agg(F.min("position").alias("position"))
     common = firsts.groupBy("hash").agg(F.count("position").alias("documents"), F.min(place).alias("first"))
-    dropped = ordered.join(common.filter(F.col("documents") >= least), "hash")
+    dropped = ordered.join(cut_lineage(common.filter(F.col("documents") >= least)), "hash")
     if keep_first:
         dropped = dropped.filter(~place.eqNullSafe(F.col("first")))
     places = dropped.groupBy("id", "text_hash").agg(F.sort_array(F.collect_set("position")).alias("places"))
