@@ -13,7 +13,8 @@ import hashlib
 import uuid
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -343,6 +344,36 @@ def meter_weekly_learned_forecast(spark: SparkSession, root: str) -> DataFrame:
     return horizon_rmse(cells)
 
 
+def week_inputs(daily: DataFrame) -> DataFrame:
+    """(meter_id, week, first_day, inputs, actuals): the seven totals before the week after a meter's last day ('next'), and before its last seven days ('last')."""
+    recent = daily.filter(F.col("t") >= F.col("n") - 14).groupBy("meter_id").agg(F.max("day").alias("last_day"), ts.ordered_values("day", "x").alias("x"))
+    size = F.size("x")
+    none = F.lit(None).cast("array<double>")
+    following = recent.filter(size >= 7).select(
+        "meter_id", F.lit("next").alias("week"), F.date_add("last_day", 1).alias("first_day"), F.slice("x", -7, 7).alias("inputs"), none.alias("actuals"))
+    known = recent.filter(size == 14).select(
+        "meter_id", F.lit("last").alias("week"), F.date_sub("last_day", 6).alias("first_day"), F.slice("x", 1, 7).alias("inputs"), F.slice("x", 8, 7).alias("actuals"))
+    return following.union(known)
+
+
+def meter_next_week_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily power of each meter for the seven days after its last reading, and for its last seven days as a check.
+
+    The forecasts come from the saved models of the weekly learned forecast, which is run only
+    if there are none yet, and are written as a table.
+    """
+    folder = workspace(spark, "meter_weekly_models")
+    if not path_exists(spark, f"{folder}/horizon_7"):
+        meter_weekly_learned_forecast(spark, root)
+    rows = week_inputs(daily_power(spark, root)).withColumn("features", array_to_vector("inputs"))
+    for h in range(7):
+        rows = LinearRegressionModel.load(f"{folder}/horizon_{h + 1}").setPredictionCol(f"p{h}").transform(rows)
+    days = rows.select("meter_id", "week", "first_day", "actuals", F.posexplode(F.array(*[f"p{h}" for h in range(7)])).alias("k", "forecast"))
+    out = workspace(spark, "meter_next_week")
+    days.select("meter_id", "week", F.expr("date_add(first_day, k)").alias("day"), "forecast", F.get("actuals", F.col("k")).alias("actual")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 # --- one-step baselines on daily series ------------------------------------------------------------
 
 def first_validation_day(n: F.Column, split: float) -> F.Column:

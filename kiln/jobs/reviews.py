@@ -11,10 +11,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import keyword_only
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -385,6 +390,57 @@ def review_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
     return _score(model, rows)
 
 
+class WordIds(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """The first ``length`` word ids of a text, padded with 0.
+
+    ``words`` are known by their places: the first has id 2, and every other word has id 1.
+    """
+
+    words = Param(Params._dummy(), "words", "known words", TypeConverters.toListString)
+    length = Param(Params._dummy(), "length", "ids per text", TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, inputCol="text", outputCol="ids", words=None, length=SEQ_LEN):
+        super().__init__()
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        known = {word: k + 2 for k, word in enumerate(self.getOrDefault("words"))}
+        length = self.getOrDefault("length")
+
+        @F.pandas_udf("array<int>")
+        def ids(texts: pd.Series) -> pd.Series:
+            return texts.map(lambda words: [known.get(word, 1) for word in words])
+
+        first = F.slice(tx.index_words(F.coalesce(F.col(self.getInputCol()), F.lit(""))), 1, length)
+        return dataset.withColumn(self.getOutputCol(), pad_sequences(ids(first), length).cast("array<int>"))
+
+
+def review_new_text_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Sentiment of all reviews that are not labelled training reviews, by a saved word index and classifier.
+
+    Words outside the index share an id of their own, so none is dropped.  The encoder and the
+    classifier are fitted on the labelled training reviews and saved as one pipeline; the
+    reloaded pipeline scores.
+    """
+    reviews = distinct_reviews(spark, root)
+    fitted_on = F.coalesce((F.col("split") == "train") & F.col("polarity").isin("neg", "pos"), F.lit(False))
+    train = cut_lineage(labelled_corpus(reviews.filter(fitted_on)))
+    vocab = top_words(word_index(train), MAX_WORDS - 1)
+    stages = [
+        WordIds(words=sorted(vocab, key=vocab.get)),
+        SQLTransformer(statement="SELECT *, transform(ids, id -> string(id)) AS terms FROM __THIS__"),
+        CountVectorizerModel.from_vocabulary([str(k) for k in range(MAX_WORDS)], inputCol="terms", outputCol="features", binary=True),
+        LogisticRegression(regParam=0.01, maxIter=100),
+    ]
+    folder = workspace(spark, "review_text_pipeline")
+    Pipeline(stages=stages).fit(train).write().overwrite().save(folder)
+    scored = PipelineModel.load(folder).transform(reviews.filter(~fitted_on).select("review_id", "split", "text"))
+    p = vector_to_array("probability")[1]
+    unknown = F.size(F.filter("ids", lambda id: id == 1)).alias("n_unknown")
+    return scored.select("review_id", "split", "ids", unknown, p.alias("probability"), (p > 0.5).cast("int").alias("prediction"))
+
+
 def review_sentiment_from_word_vectors(spark: SparkSession, root: str) -> DataFrame:
     """A logistic head on frozen mean-pooled pre-trained word vectors."""
     docs = cut_lineage(doc_vectors(spark, root).withColumn("features", array_to_vector("mean_vec")))
