@@ -402,7 +402,8 @@ class WordIds(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, Def
     @keyword_only
     def __init__(self, inputCol="text", outputCol="ids", words=None, length=SEQ_LEN):
         super().__init__()
-        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+        self._setDefault(inputCol="text", outputCol="ids", words=[], length=SEQ_LEN)
+        self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         known = {word: k + 2 for k, word in enumerate(self.getOrDefault("words"))}
