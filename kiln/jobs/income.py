@@ -29,7 +29,7 @@ from kiln.jobs import persons as P
 from kiln.operators import models as M
 from kiln.operators import prep
 from kiln.operators.scoring import descending_ranks, percentile_from_rank, prior_corrected, quantile_bin_from_rank
-from kiln.runtime import cut_lineage, path_exists, read_table, workspace
+from kiln.runtime import cut_lineage, path_exists, publish, read_table, workspace
 
 MODEL_NAME = "income_gbt"
 MODEL_VERSION = "1"
@@ -161,8 +161,7 @@ def population_scoring_run(spark: SparkSession, root: str, processed_at: _dt.dat
         (quantile_bin_from_rank(F.col("rank"), F.col("n")) <= 20).cast("int").alias("PREDICT"),
         F.lit(processed_at).cast("timestamp_ntz").alias("PROCESSED_DTTM"),
     )
-    out.write.mode("append").partitionBy("DATA_DT").parquet(workspace(spark, "score_table_runs"))
-    return out
+    return publish(out, workspace(spark, "score_table_runs"), "DATA_DT", append=True)
 
 
 # --- models on the standard feature matrix --------------------------------------------------------

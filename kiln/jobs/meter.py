@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.operators import timeseries as ts
-from kiln.runtime import cut_lineage, path_exists, read_table, workspace
+from kiln.runtime import cut_lineage, path_exists, publish, read_table, workspace
 from kiln.sources import meter as src
 
 MEASURES = src.MEASURES
@@ -82,19 +82,11 @@ METER_INGEST_SQL = "WITH " + TYPED_READINGS_SQL + "SELECT * FROM ingested"
 def meter_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed, de-duplicated readings written as a table partitioned by day; unparseable rows quarantined.
 
-    Re-running replaces the days it writes (dynamic partition overwrite).
+    Re-running replaces the days it writes.
     """
     good, quarantine = src.ingest_readings(raw_readings(spark, root))
     quarantine.write.mode("overwrite").parquet(workspace(spark, "meter_quarantine"))
-    path = workspace(spark, "meter_readings_typed")
-    # each task writes the days it holds; no shuffle by day, so one busy day is not one task
-    (
-        good.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("reading_day")
-        .parquet(path)
-    )
-    return good
+    return publish(good, workspace(spark, "meter_readings_typed"), "reading_day")
 
 
 MERGED_FILES = "merge string, since timestamp, path string, modified timestamp"
@@ -190,11 +182,7 @@ METER_DAILY_TOTALS_SQL = "WITH " + DAILY_TOTALS_SQL + "SELECT * FROM daily"
 
 def meter_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Filled readings resampled to calendar days per meter, written partitioned by day."""
-    daily = daily_totals(spark, root)
-    daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
-        workspace(spark, "meter_daily_totals")
-    )
-    return daily
+    return publish(daily_totals(spark, root), workspace(spark, "meter_daily_totals"), "day")
 
 
 def daily_power(spark: SparkSession, root: str) -> DataFrame:

@@ -157,13 +157,13 @@ SELECT p.record_id, {_sel} FROM imp p {_joins}
 def person_ordinal_encode(spark: SparkSession, root: str) -> DataFrame:
     """Each categorical attribute as a 0-based code in code-point order of its distinct values.
 
-    The vocabulary table (column, value, code) is written next to the run.
+    The vocabulary table (column, value, code) is written next to the run and joined, whatever its size.
     """
     df = imputed_persons(spark, root)
-    model = prep.OrdinalEncoder(inputCols=CATEGORICAL, outputCols=[f"{c}_code" for c in CATEGORICAL]).fit(df)
-    vocab = spark.createDataFrame(model.vocabulary_rows(), "column string, value string, code int")
-    vocab.write.mode("overwrite").parquet(workspace(spark, "person_ordinal_vocabulary"))
-    return model.transform(df).select("record_id", *[f"{c}_code" for c in CATEGORICAL])
+    path = workspace(spark, "person_ordinal_vocabulary")
+    prep.ordinal_vocabularies(df, CATEGORICAL).write.mode("overwrite").parquet(path)
+    coded = prep.ordinal_codes_by_join(df, CATEGORICAL, spark.read.parquet(path), unknown_size=False)
+    return coded.select("record_id", *[f"{c}_code" for c in CATEGORICAL])
 
 
 def person_frequency_lookup(spark: SparkSession, root: str, max_tokens: int = 5) -> DataFrame:
@@ -396,14 +396,10 @@ def training_batches_export(
     batches = training_batches(matrix, "record_id", seed, epochs, batch_size).select(
         "epoch", "batch_id", "slot", "record_id", "features", "label", "weight"
     )
-    (
-        batches.repartitionByRange("epoch", "batch_id", "slot")
-        .sortWithinPartitions("epoch", "batch_id", "slot")
-        .write.mode("overwrite")
-        .partitionBy("epoch")
-        .parquet(workspace(spark, "training_batches"))
-    )
-    return batches
+    path = workspace(spark, "training_batches")
+    ordered = batches.repartitionByRange("epoch", "batch_id", "slot").sortWithinPartitions("epoch", "batch_id", "slot")
+    ordered.write.mode("overwrite").partitionBy("epoch").parquet(path)
+    return spark.read.schema(batches.schema).parquet(path).select(batches.columns)
 
 
 # --- keyed tables and the scoring population ---------------------------------------------------

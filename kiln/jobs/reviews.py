@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import keyword_only
+from pyspark import Broadcast, keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,14 +114,28 @@ def _bounded_vocabulary(vocab: DataFrame) -> dict[str, int]:
     return {r["token"]: int(r["id"]) for r in vocab.collect()}
 
 
+_TREES: dict[int, tuple[tx.PieceTree, dict[str, list[str]]]] = {}
+
+
+def piece_tree(vocab: Broadcast, unk: str) -> tuple[tx.PieceTree, dict[str, list[str]]]:
+    """The prefix tree of a vocabulary and a memo of split words, built once in each Python worker."""
+    key = hash((id(vocab.value), unk))
+    if key not in _TREES:
+        _TREES.clear()
+        _TREES[key] = tx.PieceTree(vocab.value, unk), {}
+    tree, memo = _TREES[key]
+    if len(memo) > 500_000:
+        memo.clear()
+    return tree, memo
+
+
 def wordpiece_column(spark: SparkSession, tokens: F.Column, vocab: dict[str, int], unk: str = "[UNK]") -> F.Column:
     """WordPiece pieces for an array of basic tokens, with a per-task memo of words already split."""
     bc = spark.sparkContext.broadcast(list(vocab))
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def split_words(batch: pd.Series) -> pd.Series:
-        tree = tx.PieceTree(bc.value, unk)
-        memo: dict[str, list[str]] = {}
+        tree, memo = piece_tree(bc, unk)
         out = []
         for toks in batch:
             pieces: list[str] = []
@@ -223,12 +237,13 @@ def top_words(index: DataFrame, max_words: int = MAX_WORDS) -> dict[str, int]:
 
 
 def encode_words(text: F.Column, vocab: dict[str, int]) -> F.Column:
-    """Word ids of a text through a bounded word-to-id map; words without an id are dropped."""
-    if not vocab:
-        return F.array().cast("array<int>")
-    mapping = F.create_map(*[x for w, i in vocab.items() for x in (F.lit(w), F.lit(i))])
-    ids = F.transform(tx.index_words(text), lambda w: F.element_at(mapping, w))
-    return F.filter(ids, lambda i: i.isNotNull()).cast("array<int>")
+    """Word ids of a text through a bounded word-to-id table; words without an id are dropped."""
+
+    @F.pandas_udf("array<int>")
+    def ids(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda words: [] if words is None else [vocab[w] for w in words if w in vocab])
+
+    return ids(tx.index_words(text))
 
 
 def pad_sequences(ids: F.Column, length: int, padding: str = "post", truncating: str = "pre") -> F.Column:
@@ -450,50 +465,56 @@ def review_sentiment_from_word_vectors(spark: SparkSession, root: str) -> DataFr
     return _score(model, docs)
 
 
-def review_clusters(spark: SparkSession, root: str, k: int = 5, seed: int = 42, max_rounds: int = 50) -> DataFrame:
+def nearest_center(centers: np.ndarray):
+    """A column function: the number of the nearest centre (the lower on ties) and the squared distance to it."""
+
+    @F.pandas_udf("cluster int, distance double")
+    def nearest(vectors: pd.Series) -> pd.DataFrame:
+        x = np.stack(vectors) if len(vectors) else np.zeros((0, centers.shape[1]))
+        squares = np.stack([((x - c) ** 2).sum(1) for c in centers], 1)
+        return pd.DataFrame({"cluster": squares.argmin(1).astype("int32"), "distance": squares.min(1)})
+
+    return nearest
+
+
+def fixed_point_clusters(docs: DataFrame, centers: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """(review_id, features, cluster, distance) after moving ``centers`` until no row of ``docs`` changes its cluster.
+
+    An empty cluster restarts at the row farthest from its own centre.
+    """
+    before = None
+    while True:
+        near = nearest_center(centers)("features").alias("near")
+        now = cut_lineage(docs.select("review_id", "features", near).select("review_id", "features", "near.*"))
+        state = now.agg(F.bit_xor(F.xxhash64("review_id", "cluster")), F.count("cluster")).first()
+        if state == before:
+            return now, centers
+        before = state
+        means = now.groupBy("cluster").agg(F.array(*[F.avg(F.col("features")[i]) for i in range(centers.shape[1])]).alias("mean")).collect()
+        centers = centers.copy()
+        for row in means:
+            centers[row.cluster] = row["mean"]
+        empty = sorted(set(range(len(centers))) - {row.cluster for row in means})
+        far = now.filter("distance > 0").dropDuplicates(["features"]).orderBy(F.desc("distance"), "review_id").limit(len(empty)).collect() if empty else []
+        for cluster, row in zip(empty, far):
+            centers[cluster] = row.features
+
+
+def review_clusters(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
     """K-means of the reviews' mean vectors, iterated to a fixed point, with sizes and members in input order.
 
-    MLlib's k-means gives the start; Lloyd rounds then continue until no
+    MLlib's k-means gives the start; rounds then continue until no
     assignment changes, so every review sits at its nearest centroid and each
     centroid is its members' mean.  Clusters are renumbered by their smallest
-    member review_id; the centroids are saved.
+    member review_id; the centroids are saved.  With fewer than ``k`` different vectors there are fewer clusters.
     """
-    docs = cut_lineage(doc_vectors(spark, root).select("review_id", array_to_vector("mean_vec").alias("features")))
-    centers = [np.asarray(c) for c in KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(docs).clusterCenters()]
-    assigned = None
-    for _ in range(max_rounds):
-        bc = spark.sparkContext.broadcast(np.stack(centers))
-
-        @F.pandas_udf(T.IntegerType())
-        def nearest(v: pd.Series) -> pd.Series:
-            c = bc.value
-            x = np.stack([np.asarray(a, dtype=float) for a in v]) if len(v) else np.zeros((0, c.shape[1]))
-            d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-            return pd.Series(d.argmin(axis=1).astype("int32"))
-
-        cur = cut_lineage(docs.select("review_id", "features", nearest(vector_to_array("features")).alias("cluster")))
-        means = cur.groupBy("cluster").agg(
-            F.array(*[F.avg(vector_to_array("features")[i]) for i in range(VECTOR_DIM)]).alias("c")
-        ).collect()
-        for r in means:
-            centers[r["cluster"]] = np.asarray(r["c"], dtype=float)
-        changed = 1
-        if assigned is not None:
-            changed = (
-                cur.select("review_id", F.col("cluster").alias("_now"))
-                .join(assigned.select("review_id", F.col("cluster").alias("_was")), "review_id")
-                .filter(F.col("_now") != F.col("_was"))
-                .count()
-            )
-        assigned = cur
-        if changed == 0:
-            break
+    docs = cut_lineage(doc_vectors(spark, root).select("review_id", F.col("mean_vec").alias("features")))
+    start = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(docs.withColumn("features", array_to_vector("features"))).clusterCenters()
+    assigned, centers = fixed_point_clusters(docs, np.stack(start))
     spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centers)], "cluster int, centroid array<double>").write.mode(
         "overwrite"
     ).parquet(workspace(spark, "review_centroids"))
     first = assigned.groupBy("cluster").agg(F.min("review_id").alias("_first"), F.count(F.lit(1)).alias("cluster_size"))
-    from pyspark.sql import Window
-
     # one row per cluster (k rows): a bounded table
     renum = first.withColumn("_new", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int"))
     out = assigned.join(renum, "cluster").select("review_id", F.col("_new").alias("cluster"), "cluster_size")

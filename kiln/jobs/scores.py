@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.operators import metrics, scoring
-from kiln.runtime import read_table, workspace
+from kiln.runtime import publish, read_table, workspace
 
 TRAIN_PRIOR = 0.24
 POPULATION_PRIOR = 0.10
@@ -455,16 +455,6 @@ def score_table_rows(
     )
 
 
-def publish_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
 def score_table_publish(
     spark: SparkSession, root: str, processed_at: _dt.datetime | None = None, percentile_cutoff: int = 20
 ) -> DataFrame:
@@ -474,6 +464,4 @@ def score_table_publish(
     persons = persons_by_record(spark, root).select("record_id", "customer_id", "account_id", "snapshot_date")
     rows = score_table_rows(scores.join(persons, "record_id", "inner"), processed_at, percentile_cutoff)
     rows = rows.withColumnRenamed("score_id", "SCORE_ID")
-    path = workspace(spark, "score_table")
-    publish_partitions(rows, path, ["DATA_DT", "MODEL_NAME"])
-    return rows
+    return publish(rows, workspace(spark, "score_table"), "DATA_DT", "MODEL_NAME")

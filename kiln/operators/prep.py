@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -220,13 +221,15 @@ def ordinal_vocabularies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-def _lookup(col: Column, mapping: dict[str, int]) -> Column:
-    if not mapping:
-        return F.lit(None).cast("int")
-    pairs = []
-    for k, v in mapping.items():
-        pairs += [F.lit(k), F.lit(v)]
-    return F.element_at(F.create_map(*pairs), col)
+def with_codes(df: DataFrame, column: str, output: str, values: Sequence[str], unknown: Column) -> DataFrame:
+    """Add ``output``: the place of the column's value in ``values``, or ``unknown``.
+
+    The values are joined as a small table, so a row costs one hash lookup however many there are.
+    """
+    value, code = f"_{output}_value", f"_{output}_code"
+    table = df.sparkSession.createDataFrame(pa.table({value: pa.array(values, pa.string()), code: pa.array(range(len(values)), pa.int32())}))
+    found = df.join(table, F.col(column).cast("string") == F.col(value), "left")
+    return found.withColumn(output, F.coalesce(F.col(code), unknown)).drop(value, code)
 
 
 class OrdinalEncoderModel(Model, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -250,15 +253,14 @@ class OrdinalEncoderModel(Model, _HasCols, DefaultParamsReadable, DefaultParamsW
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         mode = self.getOrDefault(self.handleUnknown)
-        out = {}
         for c, o, vocab in zip(self.getOrDefault(self.inputCols), self._outs(), self.getOrDefault(self.labels)):
-            code = _lookup(F.col(c).cast("string"), {v: i for i, v in enumerate(vocab)})
+            unknown = F.lit(None).cast("int")
             if mode == "size":
-                code = F.coalesce(code, F.lit(len(vocab)))
+                unknown = F.lit(len(vocab))
             elif mode == "error":
-                code = F.coalesce(code, F.raise_error(F.concat(F.lit(f"unknown value in {c}: "), F.col(c).cast("string"))))
-            out[o] = code.cast("int")
-        return dataset.withColumns(out)
+                unknown = F.raise_error(F.concat(F.lit(f"unknown value in {c}: "), F.col(c).cast("string"))).cast("int")
+            dataset = with_codes(dataset, c, o, vocab, unknown)
+        return dataset
 
 
 class OrdinalEncoder(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -323,10 +325,9 @@ class FrequencyEncoderModel(Model, _HasCols, DefaultParamsReadable, DefaultParam
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        out = {}
         for c, o, vocab in zip(self.getOrDefault(self.inputCols), self._outs(), self.getOrDefault(self.labels)):
-            out[o] = F.coalesce(_lookup(F.col(c).cast("string"), {v: i + 1 for i, v in enumerate(vocab)}), F.lit(0)).cast("int")
-        return dataset.withColumns(out)
+            dataset = with_codes(dataset, c, o, vocab, F.lit(-1)).withColumn(o, F.col(o) + 1)
+        return dataset
 
 
 class FrequencyEncoder(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWritable):

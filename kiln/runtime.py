@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WORKSPACE_CONF = "spark.kiln.workspace"
 
@@ -69,6 +70,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+RUN = "written_by"
+
+
+def publish(table: DataFrame, path: str, *by: str, append: bool = False) -> DataFrame:
+    """Write ``table`` partitioned by ``by`` and return its rows as they were written, computed once.
+
+    Partitions that it has rows for are replaced (or added to, with ``append``); others stay.
+    Rows are dealt by partition first, so that each has few files, and large ones are split.
+    The column ``written_by`` tells the rows of this run from those of others.
+    """
+    run = uuid.uuid4().hex
+    rows = table.withColumn(RUN, F.lit(run)).hint("rebalance", *[F.col(c) for c in by])
+    mode = "append" if append else "overwrite"
+    rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    written = table.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.filter(F.col(RUN) == run).select(table.columns)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the storage the cluster uses (local, HDFS or an object store)."""
     jvm = spark.sparkContext._jvm
