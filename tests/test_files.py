@@ -61,6 +61,17 @@ def test_texts_keep_every_character(spark, tmp_path):
     assert found == texts
 
 
+def test_many_small_texts_are_read_by_many_tasks(spark, tmp_path):
+    for split in ("train", "test"):
+        for polarity in ("neg", "pos"):
+            (tmp_path / split / polarity).mkdir(parents=True)
+            for k in range(20):
+                (tmp_path / split / polarity / f"{k}.txt").write_text("a" * (k % 3))
+    found = files.labelled_texts(spark, str(tmp_path))
+    assert found.filter("text <> ''").rdd.getNumPartitions() >= 4
+    assert sorted((r.review_id, len(r.text)) for r in found.collect()) == sorted((k, k % 3) for k in range(20) for _ in range(4))
+
+
 def test_features_follow_from_the_roles(spark, tmp_path):
     rows = [(1, "t", 2.0, float("nan"), " b", 5, "x"), (1, "t", 2.0, float("nan"), " b", 5, "x"), (2, None, None, 7.0, None, 10, "y"), (3, "u", 1.0, None, "B", None, "z")]
     table = spark.createDataFrame(rows, "k long, y string, w double, n double, c string, d int, gone string")
