@@ -6,10 +6,12 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from kiln.jobs import networks, persons, retrain
-from kiln.operators.models import auc_of
+from kiln.operators.models import auc_of, first_rounds
 from kiln.operators.prep import binary_target
 
 
@@ -55,3 +57,12 @@ def test_networks_stay_finite_and_check_their_shapes():
         networks.TwoLayers(**{**w, "b1": w["b1"][:-1]})
     with pytest.raises(ValueError):
         networks.TwoLayers(**w).probabilities(x[:, :-1])
+
+
+def test_first_rounds_of_a_boosted_model(spark, tmp_path):
+    rows = spark.range(400).selectExpr("array(double(id % 17), double(id % 5)) AS x", "int(id % 17 > 8 AND id % 5 < 4) AS label").withColumn("features", array_to_vector("x"))
+    six, three = (GBTClassifier(maxIter=n, maxDepth=2, seed=1).fit(rows) for n in (6, 3))
+    first_rounds(six, 3).write().overwrite().save(str(tmp_path / "model"))
+    kept = GBTClassificationModel.load(str(tmp_path / "model"))
+    assert len(kept.trees) == 3
+    assert [r.probability for r in kept.transform(rows).collect()] == [r.probability for r in three.transform(rows).collect()]
