@@ -11,7 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from kiln.jobs import networks, persons, retrain
-from kiln.operators.models import auc_of, first_rounds
+from kiln.jobs.fraud import validation_areas
+from kiln.operators.metrics import pr_areas, pr_curve
+from kiln.operators.models import auc_of, class1_probability, first_rounds, gbt_margins_by_round
 from kiln.operators.prep import binary_target
 
 
@@ -66,3 +68,14 @@ def test_first_rounds_of_a_boosted_model(spark, tmp_path):
     kept = GBTClassificationModel.load(str(tmp_path / "model"))
     assert len(kept.trees) == 3
     assert [r.probability for r in kept.transform(rows).collect()] == [r.probability for r in three.transform(rows).collect()]
+
+
+def test_margins_and_areas_of_later_rounds(spark):
+    rows = spark.range(400).selectExpr("array(double(id % 17), double(id % 5)) AS x", "int(id % 17 > 8 AND id % 5 < 4 OR id % 11 = 0) AS label").withColumn("features", array_to_vector("x"))
+    model = GBTClassifier(maxIter=5, maxDepth=2, seed=1).fit(rows)
+    margins = [r.margins for r in gbt_margins_by_round(model, rows, after=2).collect()]
+    for k in range(3):
+        scored = first_rounds(model, k + 3).transform(rows).select("label", class1_probability().alias("score"), F.lit(1).alias("g"))
+        assert [1 / (1 + np.exp(-2 * m[k])) for m in margins] == pytest.approx([r.score for r in scored.collect()])
+        area = pr_areas(scored, ["g"]).first().pr_auc
+        assert area == pytest.approx(pr_curve(scored, ["g"]).first().pr_auc) == validation_areas(model, rows, [0.0, 0.0])[k + 2]
