@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from kiln.jobs import persons, scores
+from kiln.jobs import persons, scores, station
 
 
 def _odd(root_dir):
@@ -99,3 +99,11 @@ def test_anchor_draws_are_eligible_and_reproducible(spark, root_dir):
     assert len(rows_a) == 64
     samples = station.window_samples(station.observations(spark, root)).select("station_id", "anchor_ts")
     assert a.select("station_id", "anchor_ts").subtract(samples).count() == 0
+
+
+def test_window_samples_keep_columns_of_their_anchor(spark):
+    rows = spark.range(8).selectExpr(
+        "1L AS station_id", "timestamp_ntz '2024-01-01' + make_interval(0, 0, 0, 0, int(id)) AS ts", "'part ' || id AS part",
+        *[f"double(id) AS {m}" for m in station.MEASURES])
+    found = station.window_samples(rows, lookback_hours=3, delay_hours=2, keep=["part"]).orderBy("anchor_ts").collect()
+    assert [(r.part, [hour[0] for hour in r.inputs], r.target) for r in found] == [(f"part {k}", [k - 3, k - 2, k - 1], k + 2) for k in (3, 4, 5)]
